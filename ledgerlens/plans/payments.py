@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import inference as I
 from ledgerlens.operators import reports as R
 from ledgerlens.operators.validation import derive_fees as _derive_fees
 from ledgerlens.session import use_utc
@@ -110,6 +111,32 @@ def encode_payment_messages(spark: SparkSession, base: str) -> DataFrame:
     return _encode(R.distinct_payments(payments_table(spark, base)))
 
 
+EXCEEDANCE_THRESHOLD = 10_000_000
+NOMINAL_DECLINE_RATE = 0.05
+
+
+def total_moments(spark: SparkSession, base: str) -> DataFrame:
+    tx = R.distinct_payments(payments_table(spark, base).select("transaction_id", "customer_id", "amount"))
+    return I.total_moments(tx, "customer_id", "amount")
+
+
+def exceedance_probability(spark: SparkSession, base: str) -> DataFrame:
+    tx = R.distinct_payments(payments_table(spark, base).select("transaction_id", "customer_id", "amount"))
+    return I.exceedance_probability(tx, "customer_id", "amount", EXCEEDANCE_THRESHOLD)
+
+
+def interval_coverage(spark: SparkSession, base: str) -> DataFrame:
+    tx = R.distinct_payments(
+        payments_table(spark, base).select("transaction_id", "merchant_category", "timestamp", "status")
+    )
+    return I.interval_coverage(
+        tx,
+        [F.col("merchant_category"), F.to_date("timestamp")],
+        F.col("status") == "declined",
+        NOMINAL_DECLINE_RATE,
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the same tables.
 
@@ -237,3 +264,25 @@ f AS (
 SELECT transaction_id, amount, c AS commission_amount, v AS vat_amount, amount + c + v AS total_amount,
        coalesce(commission_amount = c AND vat_amount = v AND total_amount = amount + c + v, false) AS matches
 FROM f"""
+
+_PER_CUSTOMER = """
+WITH d AS (SELECT DISTINCT transaction_id, customer_id, amount FROM payments),
+g AS (SELECT avg(amount) AS mu, var_pop(amount) AS var FROM d),
+c AS (SELECT customer_id, count(*) AS n, CAST(sum(amount) AS DOUBLE) AS total, sum(amount) / count(*) AS average
+      FROM d GROUP BY 1)
+"""
+
+TOTAL_MOMENTS_SQL = _PER_CUSTOMER + """
+SELECT n, count(*) AS customers, avg(total) AS mean_total, stddev_pop(total) AS sd_total, avg(average) AS mean_average,
+       stddev_pop(average) AS sd_average, n * any_value(mu) AS expected_total, sqrt(n * any_value(var)) AS expected_sd_total,
+       sqrt(any_value(var) / n) AS expected_sd_average
+FROM c, g GROUP BY n"""
+
+INTERVAL_COVERAGE_SQL = """
+WITH d AS (SELECT DISTINCT transaction_id, merchant_category, CAST(timezone('UTC', "timestamp") AS DATE) AS day, status
+           FROM payments),
+g AS (SELECT merchant_category, day, count(*) AS n, avg(CAST(status = 'declined' AS DOUBLE)) AS p FROM d GROUP BY 1, 2),
+c AS (SELECT p - 1.959963984540054 * sqrt(p * (1 - p) / n) <= 0.05
+             AND p + 1.959963984540054 * sqrt(p * (1 - p) / n) >= 0.05 AS covered FROM g)
+SELECT count(*) AS groups, CAST(sum(CAST(covered AS INTEGER)) AS BIGINT) AS covered,
+       sum(CAST(covered AS INTEGER)) / count(*) AS coverage FROM c"""
