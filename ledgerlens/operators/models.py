@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LinearSVC,
@@ -63,9 +64,12 @@ def _coefficients(features: list[str], intercept: float, beta: np.ndarray) -> li
 
 
 def least_squares(df: DataFrame, features: list[str], label: str, ridge: float = 0.0) -> list[tuple[str, float]]:
-    """Minimise the sum of squared errors + ``ridge`` x sum of squared coefficients (intercept free)."""
+    """Minimise the sum of squared errors + ``ridge`` x sum of squared coefficients (intercept free).
+
+    With collinear features and no penalty the minimum-norm minimiser is returned.
+    """
     n, mx, xx, xy, my = gram(df, features, label)
-    beta = np.linalg.solve(xx + ridge * np.eye(len(features)), xy)
+    beta = np.linalg.lstsq(xx + ridge * np.eye(len(features)), xy, rcond=None)[0]
     return _coefficients(features, my - mx @ beta, beta)
 
 
@@ -205,7 +209,9 @@ def knn_predict(neighbours: DataFrame, k: int, weights: str = "uniform") -> Data
         exact = F.max((F.col("dist") == 0).cast("int"))
         pred = F.when(
             exact == 1, F.avg(F.when(F.col("dist") == 0, F.col("y")))
-        ).otherwise(F.sum(F.col("y") / F.col("dist")) / F.sum(1 / F.col("dist")))
+        ).otherwise(
+            F.sum(F.try_divide(F.col("y"), F.col("dist"))) / F.sum(F.try_divide(F.lit(1.0), F.col("dist")))
+        )
     else:
         pred = F.avg("y")
     return top.groupBy("qid").agg(pred.alias("prediction"))
@@ -256,16 +262,24 @@ def knn_approx_candidates(
 
 
 def random_fourier(df: DataFrame, inputs: str, output: str, dim: int, gamma: float, n_features: int, seed: int = 42) -> DataFrame:
-    """Map vector column ``inputs`` to ``sqrt(2/D) cos(W x + b)`` approximating the RBF kernel exp(-gamma |x-y|^2)."""
+    """Map vector column ``inputs`` to ``sqrt(2/D) cos(W x + b)`` approximating the RBF kernel exp(-gamma |x-y|^2).
+
+    The projection is a dense matrix product per Arrow batch (numpy inside a
+    pandas UDF), which keeps the plan small however many features are drawn.
+    """
     rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2 * gamma), size=(n_features, dim))
+    w = rng.normal(0.0, math.sqrt(2 * gamma), size=(dim, n_features))
     b = rng.uniform(0, 2 * math.pi, size=n_features)
-    x = vector_to_array(F.col(inputs))
-    comps = [
-        math.sqrt(2.0 / n_features) * F.cos(sum(F.lit(float(w[j, i])) * x[i] for i in range(dim)) + float(b[j]))
-        for j in range(n_features)
-    ]
-    return df.withColumn(output, array_to_vector(F.array(*comps)))
+    scale = math.sqrt(2.0 / n_features)
+
+    @F.pandas_udf("array<double>")
+    def project(x: pd.Series) -> pd.Series:
+        if len(x) == 0:
+            return pd.Series([], dtype=object)
+        z = scale * np.cos(np.stack(x.to_numpy()) @ w + b)
+        return pd.Series(list(z))
+
+    return df.withColumn(output, array_to_vector(project(vector_to_array(F.col(inputs)))))
 
 
 # ---------------------------------------------------------------------------
