@@ -146,8 +146,8 @@ def encode_payment_messages(payments: DataFrame) -> DataFrame:
     text = {
         "timestamp": F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"),
         "location": F.struct(
-            F.format_string("%.6f", F.col("location.lat")).alias("lat"),
-            F.format_string("%.6f", F.col("location.lng")).alias("lng"),
+            F.col("location.lat").cast("decimal(10,6)").cast("string").alias("lat"),
+            F.col("location.lng").cast("decimal(10,6)").cast("string").alias("lng"),
         ),
     }
     fields = []
