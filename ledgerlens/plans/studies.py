@@ -38,6 +38,24 @@ def _parallel(fn, items):
         return list(pool.map(fn, items))
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def right_size(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` in about one partition per 200k rows.
+
+    Iterative MLlib fits launch several jobs per iteration; on small inputs
+    the per-task overhead of many tiny partitions dominates, while large
+    inputs keep a proportional number of partitions.
+    """
+    df = df.checkpoint(eager=True)
+    n = df.count()
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
+    if parts < df.rdd.getNumPartitions():
+        df = df.coalesce(parts).checkpoint(eager=True)
+    return df
+
+
 def _write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
@@ -97,8 +115,7 @@ def _prepare_rentals(spark: SparkSession, base: str):
     d = FE.minmax_scale(train, d, ["humidity"])
     train = d.filter(F.col("split") == "train")
     d = FE.robust_scale(train, d, ["wind_speed"])
-    d = d.checkpoint(eager=True)
-    return d.filter(F.col("split") == "train"), d.filter(F.col("split") == "test")
+    return right_size(d.filter(F.col("split") == "train")), right_size(d.filter(F.col("split") == "test"))
 
 
 def _names(selected: DataFrame) -> list[str]:
@@ -259,8 +276,8 @@ def survival_classifier_comparison(spark: SparkSession, base: str) -> DataFrame:
     train_ids = split.filter(F.col("split") == "train").select("id")
     d, cols = patient_design(patients, train_ids)
     d = d.join(split, "id")
-    train, test = d.filter(F.col("split") == "train"), d.filter(F.col("split") == "test")
-    train = FE.kfold_assign(train, "id", 5, 42).checkpoint(eager=True)
+    train = right_size(FE.kfold_assign(d.filter(F.col("split") == "train"), "id", 5, 42))
+    test = right_size(d.filter(F.col("split") == "test"))
     sets = _survival_sets(train, cols)
     tasks = [(m, s) for s in sets for m in SURVIVAL_MODELS]
 
@@ -448,7 +465,8 @@ def rating_model_search(spark: SparkSession, base: str) -> DataFrame:
     )
     folds = []
     for k in range(5):
-        tr, te = train.filter(F.col("fold") != k), train.filter(F.col("fold") == k)
+        tr = right_size(train.filter(F.col("fold") != k))
+        te = right_size(train.filter(F.col("fold") == k))
         cache = {m: _knn_scores(tr, te, m) for m in ("euclidean", "manhattan")}
         folds.append((tr, te, cache))
 
