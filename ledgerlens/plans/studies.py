@@ -475,7 +475,31 @@ def rating_model_search(spark: SparkSession, base: str) -> DataFrame:
         errs = [_mse(_candidate_predict(name, params, tr, te, cache)) for tr, te, cache in folds]
         return sum(errs) / len(errs)
 
-    scores = _parallel(cv, candidates)
+    def cv_boosting(rate_depth):
+        # boosting without row subsampling is deterministic and sequential, so the
+        # 50-tree candidate is the first 50 trees of the 100-tree one: one fit
+        # scores both through the held-out error after each tree
+        rate, depth = rate_depth
+        longest = max(t for t, r, d in BOOST_GRID if (r, d) == rate_depth)
+        per_trees: dict[int, list[float]] = {}
+        for tr, te, _ in folds:
+            est = GBTRegressor(labelCol="label", maxIter=longest, stepSize=rate, maxDepth=depth, seed=42)
+            model = est.fit(MD.assemble(tr, RATING_FEATURES))
+            curve = model.evaluateEachIteration(MD.assemble(te, RATING_FEATURES), "squared")
+            for t, r, d in BOOST_GRID:
+                if (r, d) == rate_depth:
+                    per_trees.setdefault(t, []).append(curve[t - 1])
+        return {(t, rate, depth): sum(v) / len(v) for t, v in per_trees.items()}
+
+    others = [c for c in candidates if c[0] != "boosting"]
+    pairs = sorted({(r, d) for _, r, d in BOOST_GRID})
+    results = _parallel(lambda task: cv(task) if task[0] != "pair" else cv_boosting(task[1]),
+                        others + [("pair", rd) for rd in pairs])
+    by_cand = dict(zip(others, results[: len(others)]))
+    for part in results[len(others):]:
+        for params, err in part.items():
+            by_cand[("boosting", params)] = err
+    scores = [by_cand[c] for c in candidates]
     best_i = min(range(len(candidates)), key=lambda i: scores[i])
     name, params = candidates[best_i]
 
