@@ -65,7 +65,7 @@ def classification_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent DuckDB SQL
 
 OUTCOME_RATES_SQL = """
 SELECT count(*) AS matches, avg(CAST(status = 1 AS DOUBLE)) AS home_win_rate, avg(CAST(status = 2 AS DOUBLE)) AS draw_rate,

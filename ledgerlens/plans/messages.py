@@ -92,7 +92,7 @@ def top_commission_merchants(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent DuckDB SQL
 
 _DECODE = """
 WITH raw AS (

@@ -120,15 +120,7 @@ def select_by_forest(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
-
-_FIT = """
-WITH r AS (
-  SELECT CAST(total_users AS DOUBLE) AS y, temperature AS x1, humidity AS x2, wind_speed AS x3, CAST(is_workingday AS DOUBLE) AS x4
-  FROM rentals WHERE total_users IS NOT NULL AND lower(CAST(temperature AS VARCHAR)) <> 'nan'
-    AND lower(CAST(humidity AS VARCHAR)) <> 'nan' AND lower(CAST(wind_speed AS VARCHAR)) <> 'nan'
-)
-"""
+# Equivalent DuckDB SQL
 
 KNN_REGRESSION_SQL = """
 WITH r AS (

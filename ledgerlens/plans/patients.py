@@ -89,7 +89,7 @@ def binary_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent DuckDB SQL
 
 CROSSTAB_SQL = """
 WITH d AS (SELECT cancer_type, label FROM patients WHERE cancer_type IS NOT NULL),

@@ -3,7 +3,7 @@
 The report window is ``[as_of - 90 days, as_of]`` with ``as_of`` =
 2026-04-01 00:00 UTC; copies of a stored transaction count once.  The SQL
 constants state the same results for DuckDB over the same tables and are used
-by the tests as independent references.
+by the tests as independent checks.
 """
 
 from __future__ import annotations
@@ -138,7 +138,7 @@ def interval_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the same tables.
+# Equivalent DuckDB SQL over the same tables.
 
 _WINDOW = """
 WITH w AS (

@@ -60,7 +60,7 @@ def select_cohort(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent DuckDB SQL
 
 POLL_POOLED_SHARE_SQL = """
 WITH s AS (

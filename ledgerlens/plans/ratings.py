@@ -65,7 +65,7 @@ def rating_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent DuckDB SQL
 
 _VALID = "(SELECT user_id, item_id, label FROM ratings WHERE label IS NOT NULL AND NOT (lower(CAST(label AS VARCHAR)) = 'nan'))"
 _DEDUP = f"(SELECT user_id, item_id, max(label) AS label FROM {_VALID} GROUP BY 1, 2)"

@@ -84,7 +84,7 @@ def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent DuckDB SQL
 
 _CLEAN = """
 WITH r AS (

@@ -1,4 +1,4 @@
-"""Row-set comparison of a Spark result against DuckDB reference SQL."""
+"""Row-set comparison of a Spark result against equivalent DuckDB SQL."""
 
 from __future__ import annotations
 

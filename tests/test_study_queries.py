@@ -5,7 +5,7 @@ from ledgerlens.plans import patients as PT
 from ledgerlens.plans import payments as P
 from ledgerlens.plans import ratings as RA
 from ledgerlens.plans import rentals as RE
-from ledgerlens.plans import surveys as SV
+from ledgerlens.plans import polls as SV
 from tests.frames import assert_matches_sql
 
 CASES = [
