@@ -16,6 +16,7 @@ File sinks keep a commit log, so restarts never emit a window twice.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,24 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Use ``n`` shuffle (state store) partitions for queries started inside the block.
+
+    A streaming query fixes its state partitioning in its checkpoint at the
+    first start; the session's own setting is restored afterwards.  The
+    default is the cluster's parallelism.
+    """
+    n = n or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 # JSON sinks keep full microsecond precision.
 JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -67,6 +86,7 @@ def start_payment_consumer(
     counts_sink: str,
     checkpoint: str,
     available_now: bool = False,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Validate every record; dead letters go to ``error_sink`` as JSON, counts to ``counts_sink``."""
 
@@ -82,7 +102,8 @@ def start_payment_consumer(
 
     raw = read_topic(spark, source)
     writer = raw.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    with state_partitions(spark, partitions):
+        return _trigger(writer, available_now).start()
 
 
 def read_dead_letters(spark: SparkSession, error_sink: str) -> DataFrame:
@@ -134,17 +155,19 @@ def start_fraud_detection(
     alert_sink: str,
     checkpoint: str,
     available_now: bool = False,
+    partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start one append-mode query per rule, writing JSON alerts under ``alert_sink/<rule>``."""
     queries = []
-    for rule, alerts in fraud_rule_streams(spark, source, baseline, hours).items():
-        writer = (
-            alerts.writeStream.format("json")
-            .outputMode("append")
-            .option("path", os.path.join(alert_sink, rule))
-            .option("checkpointLocation", os.path.join(checkpoint, rule))
-        )
-        queries.append(_trigger(writer, available_now).start())
+    with state_partitions(spark, partitions):
+        for rule, alerts in fraud_rule_streams(spark, source, baseline, hours).items():
+            writer = (
+                alerts.writeStream.format("json")
+                .outputMode("append")
+                .option("path", os.path.join(alert_sink, rule))
+                .option("checkpointLocation", os.path.join(checkpoint, rule))
+            )
+            queries.append(_trigger(writer, available_now).start())
     return queries
 
 
@@ -198,16 +221,18 @@ def start_commission_streams(
     sink: str,
     checkpoint: str,
     available_now: bool = False,
+    partitions: int | None = None,
 ) -> list[StreamingQuery]:
     queries = []
-    for name, df in commission_streams(spark, source).items():
-        writer = (
-            df.writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", os.path.join(sink, name))
-            .option("checkpointLocation", os.path.join(checkpoint, name))
-        )
-        queries.append(_trigger(writer, available_now).start())
+    with state_partitions(spark, partitions):
+        for name, df in commission_streams(spark, source).items():
+            writer = (
+                df.writeStream.format("parquet")
+                .outputMode("append")
+                .option("path", os.path.join(sink, name))
+                .option("checkpointLocation", os.path.join(checkpoint, name))
+            )
+            queries.append(_trigger(writer, available_now).start())
     return queries
 
 
