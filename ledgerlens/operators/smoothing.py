@@ -99,19 +99,26 @@ def lowess(points: DataFrame, x: str, y: str, frac: float = 0.1, iterations: int
             moments = moments.unionByName(p)
         den = F.col("s0") * F.col("s2") - F.col("s1") * F.col("s1")
         slope = F.when(F.abs(den) > 1e-12 * F.col("s0") * F.col("s0"), (F.col("s0") * F.col("t1") - F.col("s1") * F.col("t0")) / den)
-        fitted = moments.select(
+        new = moments.select(
             F.col("xi").alias("x"),
             F.when(
                 slope.isNotNull(),
                 (F.col("t0") - slope * F.col("s1")) / F.col("s0") + slope * F.col("xi"),
             ).otherwise(F.try_divide(F.col("t0"), F.col("s0"))).alias("fitted"),
-        ).checkpoint(eager=True)
+        )
+        if fitted is not None:
+            # a neighbourhood whose robustness weights are all zero keeps its previous fit
+            new = new.join(fitted.withColumnRenamed("fitted", "prev"), "x", "right").select(
+                "x", F.coalesce("fitted", "prev").alias("fitted")
+            )
+        fitted = new.checkpoint(eager=True)
         if it == iterations:
             break
         resid = pts.join(fitted, "x").withColumn("e", F.col("y") - F.col("fitted"))
-        mad = resid.agg(F.percentile(F.abs("e"), F.lit(0.5))).first()[0] or 0.0
-        scale = 6.0 * mad
-        if scale <= 0:
+        mad, level = resid.agg(F.percentile(F.abs("e"), F.lit(0.5)), F.avg(F.abs("y"))).first()
+        scale = 6.0 * (mad or 0.0)
+        if scale <= 1e-7 * (level or 0.0):
+            # residuals are negligible: the fit is already exact for most points
             break
         r = F.col("e") / scale
         pts = resid.select(
