@@ -73,6 +73,18 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def byte_planes(values: np.ndarray) -> bytes:
+    """All first bytes of 64-bit numbers before all second ones: the high bytes are mostly zero and compress."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(packed: pa.ChunkedArray) -> list[np.ndarray]:
+    """The numbers of each packed value."""
+    return [
+        np.ascontiguousarray(np.frombuffer(p.as_py(), np.uint8).reshape(8, -1).T).view("<u8").ravel() for p in packed
+    ]
+
+
 def bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Where each of ``buckets`` equal ranges of hashes begins in sorted ``keys``."""
     begins = np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)
@@ -118,7 +130,7 @@ def score_texts(
     training: Column,
     *,
     id_column: str = "doc_id",
-    block_bytes: int = 6_000_000,
+    block_bytes: int = 2_000_000,
     strength: float = 200.0,
 ) -> DataFrame:
     """Log10 probabilities of every text under a model of the rows where ``training`` holds.
@@ -133,7 +145,8 @@ def score_texts(
     Without training rows every token is unseen.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = buckets = 1 + size // block_bytes
+    blocks = 1 + size // block_bytes
+    buckets = parts = 1 + blocks // 2  # tasks stay small, however few partitions the session asks for
     rows = docs.select(
         id_column, "text", F.coalesce(training, F.lit(False)).alias("training")
     ).withColumn("block", F.pmod(F.xxhash64(id_column, "text"), F.lit(blocks)))
@@ -143,11 +156,11 @@ def score_texts(
         taught = np.repeat(table["training"].to_numpy(zero_copy_only=False), np.diff(block.ends, prepend=-1))
         made = []
         for order, keys, of in ((WORD, block.words, block.tokens), (PAIR, block.pairs, block.pair_of)):
-            counts = np.bincount(of[taught], minlength=len(keys)).astype("<u4")
+            counts = np.bincount(of[taught], minlength=len(keys))
             edges = bucket_edges(keys, buckets)
             for bucket, (a, b) in enumerate(zip(edges, edges[1:])):
                 if b > a:
-                    made.append((order, bucket, table["block"][0].as_py(), keys[a:b].tobytes(), counts[a:b].tobytes()))
+                    made.append((order, bucket, table["block"][0].as_py(), byte_planes(np.diff(keys[a:b], prepend=np.uint64(0))), byte_planes(counts[a:b])))
         return pa.Table.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*made), (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
             names=["gram", "bucket", "block", "keys", "counts"],
@@ -155,12 +168,12 @@ def score_texts(
 
     def total(table: pa.Table) -> pa.Table:
         """Sum equal keys over all blocks; each block gets the sums in the order of its keys."""
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4")
-        distinct, place = np.unique(keys, return_inverse=True)
-        sums = np.bincount(place, weights=counts, minlength=len(distinct)).astype("<u8")
-        ends = np.cumsum([len(k.as_py()) // 8 for k in table["keys"]])
-        back = [part.tobytes() for part in np.split(sums[place], ends[:-1])]
+        parts_of = [np.cumsum(gaps, dtype=np.uint64) for gaps in from_planes(table["keys"])]
+        counts = np.concatenate(from_planes(table["counts"]))
+        distinct, place = np.unique(np.concatenate(parts_of), return_inverse=True)
+        sums = np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.int64)
+        ends = np.cumsum([len(part) for part in parts_of])
+        back = [byte_planes(part) for part in np.split(sums[place], ends[:-1])]
         n = len(table)
         return pa.Table.from_arrays(
             [
@@ -175,8 +188,10 @@ def score_texts(
         )
 
     sums = stored(
-        rows.groupBy("block")
+        rows.repartition(parts, "block")
+        .groupBy("block")
         .applyInArrow(count, "gram int, bucket long, block long, keys binary, counts binary")
+        .repartition(parts, "gram", "bucket")
         .groupBy("gram", "bucket")
         .applyInArrow(total, "gram int, bucket long, block long, sums binary, tokens long, distinct long")
     )
@@ -186,7 +201,7 @@ def score_texts(
     def score(texts: pa.Table, sums: pa.Table) -> pa.Table:
         block = Block.of(texts["text"])
         ordered = sums.sort_by([("gram", "ascending"), ("bucket", "ascending")])
-        counts = np.frombuffer(b"".join(ordered["sums"].to_pylist()), "<u8").astype(np.int64)
+        counts = np.concatenate(from_planes(ordered["sums"])).astype(np.int64)
         automaton = BackoffAutomaton(
             counts[: len(block.words)], counts[len(block.words) :], train_tokens, distinct, strength
         )
@@ -201,8 +216,9 @@ def score_texts(
         return pa.Table.from_arrays([texts[id_column], texts["training"], *sums_of.values()], names=[id_column, "training", *sums_of])
 
     scored = (
-        rows.groupBy("block")
-        .cogroup(sums.select("block", "gram", "bucket", "sums").groupBy("block"))
+        rows.repartition(parts, "block")
+        .groupBy("block")
+        .cogroup(sums.select("block", "gram", "bucket", "sums").repartition(parts, "block").groupBy("block"))
         .applyInArrow(
             score,
             f"`{id_column}` {type_of(docs, id_column)}, training boolean, n_tokens long, n_known long,"
