@@ -28,6 +28,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 DIGIT = re.compile(r"[0-9]")
+LETTER = re.compile(r"[A-Za-z]")
 
 # Character classes of formats and how many characters each has.
 CLASSES = {"0123456789": "9", "abcdef": "a", "ghijklmnopqrstuvwxyz": "z", "ABCDEF": "A", "GHIJKLMNOPQRSTUVWXYZ": "Z", "+/_.=-": "-"}
@@ -138,6 +139,11 @@ class CredentialModel:
     credential: FormatAutomaton
     ordinary: FormatAutomaton
     margin: float
+    least: float  # likelihood that nearly all known credentials reach
+
+    def looks_secret(self, string: str) -> bool:
+        likelihood = self.credential.likelihood(string)
+        return likelihood >= self.least and likelihood - self.ordinary.likelihood(string) > self.margin
 
     def spans(self, text: str | None) -> list[tuple[str, int, int]]:
         """(kind, start, end), by start and then in the order of ``KINDS``."""
@@ -146,15 +152,13 @@ class CredentialModel:
         found = pattern_spans(text)
         spans = [(start, KINDS.index(kind), end) for start, end, kind, _ in found]
         for start, end, string in other_strings(text, found):
-            if not DIGIT.search(string):  # a word, whatever its letters
-                continue
-            if self.credential.likelihood(string) - self.ordinary.likelihood(string) > self.margin:
+            if DIGIT.search(string) and LETTER.search(string) and self.looks_secret(string):
                 spans.append((start, KINDS.index("format"), end))
         return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
 
 
 def fit_credential_model(docs: DataFrame, *, examples: int = 2000, margin: float = 0.5) -> CredentialModel:
-    """Learn formats from at most ``examples`` credentials and as many ordinary strings of column text.
+    """Learn formats from at most ``examples`` credentials and as many long strings without digits.
 
     All texts are searched; distinct values with the smallest hashes are kept.
     ``margin`` is how much likelier a character must be as part of a
@@ -168,7 +172,7 @@ def fit_credential_model(docs: DataFrame, *, examples: int = 2000, margin: float
                 if text := text.as_py():
                     found = pattern_spans(text)
                     values.update((value, True) for *_, value in found)
-                    values.update((string, False) for *_, string in other_strings(text, found))
+                    values.update((s, False) for *_, s in other_strings(text, found) if not DIGIT.search(s))
             ordered = sorted(values)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([v for v, _ in ordered], pa.string()), pa.array([s for _, s in ordered], pa.bool_())],
@@ -187,10 +191,11 @@ def fit_credential_model(docs: DataFrame, *, examples: int = 2000, margin: float
         .collect()
     )
     known = {flag: sorted(r["value"] for r in rows if r["secret"] == flag) for flag in (True, False)}
-    enough = known[True] and known[False]
-    return CredentialModel(
-        learn_format(known[True]), learn_format(known[False]), margin if enough else math.inf
-    )
+    credential, ordinary = learn_format(known[True]), learn_format(known[False])
+    if not (known[True] and known[False]):
+        return CredentialModel(credential, ordinary, math.inf, math.inf)
+    likelihoods = sorted(credential.likelihood(value) for value in known[True])
+    return CredentialModel(credential, ordinary, margin, likelihoods[len(likelihoods) // 100])
 
 
 def credential_spans(model: CredentialModel) -> Column:

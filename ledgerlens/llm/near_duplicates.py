@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash fingerprints a few bits apart.
 
-Fingerprints are cut into a ring of ``max_bits + 1`` segments.  If two differ
+Fingerprints are cut into a ring of more segments than ``max_bits``.  If two differ
 in at most ``max_bits`` bits, some segment starts a chain along the ring on
 which the first l segments never differ in more than ``l * max_bits /
 segments`` bits, for every l.  So the first segment of the chain is equal and
@@ -63,7 +63,7 @@ def fingerprints(docs: DataFrame, id_column: str, shingle_words: int) -> DataFra
 
 def segment_bounds(max_bits: int) -> list[tuple[int, int]]:
     """(first bit, width) of each segment of the ring."""
-    count = max_bits + 1
+    count = max(max_bits + 1, 3)  # two segments fit one key
     edges = [round(i * BITS / count) for i in range(count + 1)]
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 

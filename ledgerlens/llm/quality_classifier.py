@@ -215,7 +215,8 @@ def fit_quality_model(
             )
 
     rows = (
-        docs.join(F.broadcast(picked), "doc_id")
+        docs.select("doc_id", "text", "source", "lang", "n_chars")
+        .join(F.broadcast(picked), "doc_id")
         .select("text", "source", "lang", F.col("n_chars").cast("long"), "good", order.alias("rank"))
         .mapInArrow(views, "words binary, shapes array<double>, metadata array<int>, good double, rank long")
         .toArrow()

@@ -34,3 +34,11 @@ class Numbering(defaultdict):
 def type_of(df: DataFrame, column: str) -> str:
     """The column's type as text for a declared output schema."""
     return df.schema[column].dataType.simpleString()
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
