@@ -16,14 +16,16 @@ from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality_classifier import fit_quality_model, quality_scores
 from ledgerlens.llm.queries import tokenizer_path
+from ledgerlens.llm.words import free_name
 from ledgerlens.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the co-trained classifier does not reject; all if there is nothing to learn from."""
     model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    scored = docs.withColumn("_quality", quality_scores(model))
-    return scored.where(F.coalesce("_quality.score", F.lit(1.0)) >= 0.5).drop("_quality")
+    quality = free_name(docs, "quality")
+    scored = docs.withColumn(quality, quality_scores(model))
+    return scored.where(F.coalesce(F.col(quality)["score"], F.lit(1.0)) >= 0.5).drop(quality)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,15 +33,17 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     # Rows without an id come last.  The text tells rows with the same id apart.
     row: Column = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_key("doc_id").alias("text_key"))
     groups = near_duplicate_groups(docs.select(row.alias("row"), "text"), id_column="row", shingle_words=4, max_bits=4)
-    first = stored(groups.where("row = component_id").select(F.xxhash64("row").alias("_row")).distinct())
-    return docs.withColumn("_row", F.xxhash64(row)).join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    key = free_name(docs, "row_key")
+    first = stored(groups.where("row = component_id").select(F.xxhash64("row").alias(key)).distinct())
+    return docs.withColumn(key, F.xxhash64(row)).join(first, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any ten-word passage of a benchmark item."""
     found, _ = phrase_matches(docs, read_table(spark, sf_dir, "benchmark"), window=10)
-    leaks = stored(found.where("exact").select(F.col("text_key").alias("_key")).distinct())
-    return docs.withColumn("_key", text_key("doc_id")).join(leaks, "_key", "left_anti").drop("_key")
+    key = free_name(docs, "row_key")
+    leaks = stored(found.where("exact").select(F.col("text_key").alias(key)).distinct())
+    return docs.withColumn(key, text_key("doc_id")).join(leaks, key, "left_anti").drop(key)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
