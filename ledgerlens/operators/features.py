@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.ranking import global_rank
 from ledgerlens.functions.time import first_token_date
 from ledgerlens.operators.profiling import missing_as_null
 
@@ -316,10 +317,19 @@ def stratified_split(
     return marked.select(id_col, F.when(is_test, "test").otherwise("train").alias("split"))
 
 
+def stratified_folds(df: DataFrame, id_col: str, label: str, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Fold numbers 0..folds-1 that spread every class evenly, to within one row.
+
+    Rows are put in one order of class and hash; consecutive rows of a class
+    take turns.  The order comes from a range-partitioned sort.
+    """
+    ranked = global_rank(df, [label, unit_hash(seed + 1, F.col(id_col)), id_col], "_turn")
+    return ranked.withColumn("fold", (F.col("_turn") % folds).cast("int")).drop("_turn")
+
+
 def kfold_assign(df: DataFrame, id_col: str, folds: int = 5, seed: int = 42) -> DataFrame:
     """Fold numbers 0..folds-1 from a hash of seed and id.
 
-    The hash is independent of the label, so each fold holds about a fifth of
-    every class; no class is ever sorted in one task.
+    For targets without classes; :func:`stratified_folds` balances classes.
     """
     return df.withColumn("fold", F.floor(unit_hash(seed + 1, F.col(id_col)) * folds).cast("int"))

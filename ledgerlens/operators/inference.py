@@ -77,12 +77,16 @@ def welch_test(df: DataFrame, arm: str, a: str, b: str, metrics: list[str]) -> D
             for name, agg in (("mean", F.avg), ("var", F.var_samp), ("n", F.count))
         ]
     )
-    va = F.col("var_a") / F.col("n_a")
-    vb = F.col("var_b") / F.col("n_b")
-    t = (F.col("mean_a") - F.col("mean_b")) / F.sqrt(va + vb)
-    dof = F.pow(va + vb, 2) / (F.pow(va, 2) / (F.col("n_a") - 1) + F.pow(vb, 2) / (F.col("n_b") - 1))
+    va = F.try_divide("var_a", "n_a")
+    vb = F.try_divide("var_b", "n_b")
+    t = F.try_divide(F.col("mean_a") - F.col("mean_b"), F.sqrt(va + vb))
+    dof = F.try_divide(
+        F.pow(va + vb, 2),
+        F.try_divide(F.pow(va, 2), F.col("n_a") - 1) + F.try_divide(F.pow(vb, 2), F.col("n_b") - 1),
+    )
     out = m.select("metric", "mean_a", "mean_b", t.alias("t"), dof.alias("df"))
-    out = out.withColumn("p_value", student_t_two_sided_p(F.col("t"), F.col("df")))
+    # a metric without variance in both arms has no test
+    out = out.withColumn("p_value", F.when(F.col("df").isNotNull(), student_t_two_sided_p(F.col("t"), F.col("df"))))
     return out.withColumn(
         "evidence",
         F.when(F.col("p_value") < 0.05, "strong").when(F.col("p_value") < 0.1, "moderate").otherwise("none"),

@@ -91,6 +91,8 @@ def lasso(
             beta[j] = new
         if delta <= tol * max(1.0, np.abs(beta).max()):
             break
+    else:
+        raise RuntimeError(f"lasso did not converge in {max_sweeps} sweeps")
     return _coefficients(features, my - mx @ beta, beta)
 
 
@@ -129,6 +131,8 @@ def logistic_newton(
             w = w - step
             if np.abs(step).max() <= tol * max(1.0, np.abs(w).max()):
                 break
+        else:
+            raise RuntimeError(f"logistic regression did not converge in {iterations} steps")
     finally:
         d.unpersist()
     return _coefficients(features, w[0], w[1:])
@@ -222,8 +226,10 @@ def knn_approx_candidates(
 ) -> DataFrame:
     """Approximate k nearest references from random-projection LSH similarity joins.
 
-    Bucket length and threshold start from the data's spread and the
-    threshold doubles for queries with fewer than k candidates.
+    Bucket length and threshold start from the data's spread; both double for
+    queries with fewer than k candidates.  A query that is still open when the
+    threshold exceeds the spread lies far from the references, and is searched
+    exactly.  With fewer than k references, all of them are neighbours.
     """
     from pyspark.ml.feature import BucketedRandomProjectionLSH
 
@@ -231,14 +237,17 @@ def knn_approx_candidates(
     qa = VectorAssembler(inputCols=coords, outputCol="features").transform(queries.select("qid", *coords))
     ra = VectorAssembler(inputCols=coords, outputCol="features").transform(refs.select("rid", "y", *coords))
     stats = refs.agg(*[F.stddev_pop(c).alias(c) for c in coords], F.count(F.lit(1)).alias("n")).first()
+    if not stats["n"]:
+        return knn_candidates(queries, refs, coords, k)
+    k = min(k, stats["n"])
     scale = max(math.sqrt(sum((stats[c] or 0.0) ** 2 for c in coords)), 1e-9)
     threshold = scale * (4.0 * k / max(stats["n"], 1)) ** (1.0 / len(coords))
-    lsh = BucketedRandomProjectionLSH(
-        inputCol="features", outputCol="hashes", bucketLength=threshold, numHashTables=tables, seed=seed
-    ).fit(ra)
     pending = qa
     found = []
-    for _ in range(40):
+    while True:
+        lsh = BucketedRandomProjectionLSH(
+            inputCol="features", outputCol="hashes", bucketLength=threshold, numHashTables=tables, seed=seed
+        ).fit(ra)
         joined = lsh.approxSimilarityJoin(pending, ra, threshold, distCol="dist").select(
             F.col("datasetA.qid").alias("qid"), F.col("datasetB.rid").alias("rid"),
             F.col("datasetB.y").alias("y"), "dist",
@@ -248,13 +257,16 @@ def knn_approx_candidates(
         ok = ranked.groupBy("qid").agg(F.max("rank").alias("m")).filter(F.col("m") >= k).select("qid")
         found.append(ranked.join(ok, "qid").checkpoint(eager=True))
         pending = pending.join(ok, "qid", "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
         threshold *= 2
+        if pending.isEmpty() or threshold > scale:
+            break
+    found = [part.select("qid", "rid", "dist", "y", F.col("rank").cast("int").alias("rank")) for part in found]
+    if not pending.isEmpty():
+        found.append(knn_candidates(pending.select("qid", *coords), refs, coords, k))
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
-    return out.select("qid", "rid", "dist", "y", F.col("rank").cast("int"))
+    return out
 
 
 # ---------------------------------------------------------------------------
@@ -286,18 +298,6 @@ def random_fourier(df: DataFrame, inputs: str, output: str, dim: int, gamma: flo
 # MLlib estimators used by the model comparisons
 
 
-def tree_regressors(label: str = "label", seed: int = 42) -> dict[str, object]:
-    """Forest and the two boosted-tree presets of the rental comparison."""
-    return {
-        "random_forest": RandomForestRegressor(labelCol=label, numTrees=100, maxDepth=10, seed=seed),
-        "boosting": GBTRegressor(labelCol=label, maxIter=200, maxDepth=5, stepSize=0.05, subsamplingRate=0.8, seed=seed),
-        "boosting_columns": GBTRegressor(
-            labelCol=label, maxIter=300, maxDepth=6, stepSize=0.05, subsamplingRate=0.7,
-            featureSubsetStrategy="0.8", seed=seed,
-        ),
-    }
-
-
 def classifiers(label: str = "label", n: int = 1, seed: int = 42) -> dict[str, object]:
     """Logistic regression (L2, C = 1 over ``n`` rows), tree and forest; the RBF classifier is separate."""
     return {
@@ -349,9 +349,3 @@ def mlp_classifier(layers: list[int], label: str = "label", epochs: int = 50, se
 
 def assemble(df: DataFrame, features: list[str], output: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=features, outputCol=output, handleInvalid="keep").transform(df)
-
-
-def probabilities(scored: DataFrame, column: str = "probability") -> Column:
-    return vector_to_array(F.col(column))
-
-

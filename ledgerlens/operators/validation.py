@@ -29,9 +29,9 @@ class ValidationRules:
 
 
 def amount_error() -> Column:
-    """``ERR_AMOUNT`` unless total = amount + vat + commission exactly (long arithmetic)."""
-    ok = F.col("total_amount") == (
-        F.col("amount") + F.col("vat_amount") + F.col("commission_amount")
+    """``ERR_AMOUNT`` unless total = amount + vat + commission exactly; a sum beyond a long never matches."""
+    ok = F.col("total_amount") == F.try_add(
+        F.try_add(F.col("amount"), F.col("vat_amount")), F.col("commission_amount")
     )
     return F.when(~F.coalesce(ok, F.lit(False)), F.lit(ERR_AMOUNT))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import validation as V
-from ledgerlens.plans.messages import baseline, raw_messages
+from ledgerlens.plans.messages import baseline, decoded_transactions, fraud_alerts, raw_messages
 from ledgerlens.session import checkpoint_root, scratch_path, use_utc
 from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import PAYMENTS, read_table
@@ -77,8 +77,11 @@ def payment_history_load(spark: SparkSession, base: str) -> DataFrame:
 ARRIVAL_CHUNK_HOURS = 24
 
 
-def _replay(spark: SparkSession, base: str, run_once) -> TopicSource:
-    """Deliver the topic table chunk by chunk into a landing folder, running the stream after each."""
+def _replay(spark: SparkSession, base: str, run_once, windows: bool = True) -> TopicSource:
+    """Deliver the topic table chunk by chunk into a landing folder, running the stream after each.
+
+    ``windows``: the stream has windows, which the end of the input must close.
+    """
     raw = raw_messages(spark, base)
     root = scratch_path(spark, "replay")
     source = TopicSource(path=os.path.join(root, "landing"), control=os.path.join(root, "control"))
@@ -89,8 +92,9 @@ def _replay(spark: SparkSession, base: str, run_once) -> TopicSource:
     for c in chunks:
         staged.filter(F.col("chunk") == c).drop("chunk").write.mode("append").parquet(source.path)
         run_once(source, root)
-    flush_open_windows(spark, source)
-    run_once(source, root)
+    if windows:
+        flush_open_windows(spark, source)
+        run_once(source, root)
     return source
 
 
@@ -107,8 +111,8 @@ def payment_consumer_stream(spark: SparkSession, base: str) -> DataFrame:
         q.awaitTermination()
 
     use_utc(spark)
-    _replay(spark, base, run_once)
-    return S.read_dead_letters(spark, out["errors"]).filter(F.col("kafka_partition") >= 0)
+    _replay(spark, base, run_once, windows=False)
+    return S.read_dead_letters(spark, out["errors"])
 
 
 def fraud_detection_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -133,6 +137,36 @@ def fraud_detection_stream(spark: SparkSession, base: str) -> DataFrame:
     return S.read_alert_feed(spark, out["alerts"])
 
 
+def alert_feed_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts per fraud type, UTC day and merchant category, counted in the published feed.
+
+    A repeated alert counts once.  Velocity alerts span categories and take
+    the day their window starts; the others take both from the alerted payment.
+    """
+    use_utc(spark)
+    feed = scratch_path(spark, "alerts")
+    fraud_alerts(spark, base).write.json(feed)
+    published = spark.read.schema(S.ALERT_SCHEMA).json(feed)
+    meta = F.col("metadata")
+    alerts = published.select(
+        "fraud_type",
+        "customer_id",
+        F.to_json(F.array_sort(F.map_entries(meta))).alias("content"),
+        F.to_date(meta["window_start"].try_cast("timestamp")).alias("window_date"),
+        F.coalesce(meta["transaction_id"], meta["current_transaction_id"]).alias("transaction_id"),
+    ).distinct()
+    tx = decoded_transactions(spark, base).select("transaction_id", "timestamp", "merchant_category")
+    return (
+        alerts.join(tx, "transaction_id", "left")
+        .groupBy(
+            "fraud_type",
+            F.coalesce("window_date", F.to_date("timestamp")).alias("alert_date"),
+            "merchant_category",
+        )
+        .agg(F.count(F.lit(1)).alias("alerts"))
+    )
+
+
 def commission_stream_job(spark: SparkSession, base: str) -> DataFrame:
     """The three commission streams over a replay of the topic; returns rows emitted per stream."""
     use_utc(spark)

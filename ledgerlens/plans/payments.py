@@ -8,7 +8,7 @@ by the tests as independent checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import inference as I
@@ -137,6 +137,38 @@ def interval_coverage(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def customer_velocity_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer's largest number of payments within two minutes, to tune the velocity limit.
+
+    A window that holds the most payments can start at its first one.  Payments
+    meet in groups of one customer and four minutes, so no task holds a
+    customer's history.
+    """
+    width = 120_000_000
+    tx = (
+        read_table(spark, base, "payments")
+        .select("transaction_id", "customer_id", F.unix_micros("timestamp").alias("us"))
+        .where("customer_id is not null and us is not null")
+        .distinct()
+        .withColumn("slot", F.floor(F.col("us") / width))
+    )
+    near = tx.withColumn("group", F.explode(F.array("slot", F.col("slot") - 1)))
+    ahead = Window.partitionBy("customer_id", "group").orderBy("us").rangeBetween(0, width - 1)
+    counted = near.withColumn("payments", F.count(F.lit(1)).over(ahead)).where("group = slot")
+    return counted.groupBy("customer_id").agg(F.max("payments").alias("max_payments"))
+
+
+CUSTOMER_VELOCITY_PROFILE_SQL = """
+WITH tx AS (
+  SELECT DISTINCT transaction_id, customer_id, epoch_us("timestamp") AS us FROM payments WHERE customer_id IS NOT NULL
+), counted AS (
+  SELECT customer_id, count(*) OVER (PARTITION BY customer_id ORDER BY us RANGE BETWEEN CURRENT ROW AND 119999999 FOLLOWING) AS n
+  FROM tx
+)
+SELECT customer_id, max(n) AS max_payments FROM counted GROUP BY customer_id
+"""
+
+
 # ---------------------------------------------------------------------------
 # Equivalent DuckDB SQL over the same tables.
 

@@ -9,6 +9,7 @@ a thread pool against the same session, so Spark schedules them side by side
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -38,24 +39,6 @@ def _parallel(fn, items):
         return list(pool.map(fn, items))
 
 
-ROWS_PER_PARTITION = 200_000
-
-
-def right_size(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` in about one partition per 200k rows.
-
-    Iterative MLlib fits launch several jobs per iteration; on small inputs
-    the per-task overhead of many tiny partitions dominates, while large
-    inputs keep a proportional number of partitions.
-    """
-    df = df.checkpoint(eager=True)
-    n = df.count()
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    if parts < df.rdd.getNumPartitions():
-        df = df.coalesce(parts).checkpoint(eager=True)
-    return df
-
-
 def _write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
@@ -115,7 +98,7 @@ def _prepare_rentals(spark: SparkSession, base: str):
     d = FE.minmax_scale(train, d, ["humidity"])
     train = d.filter(F.col("split") == "train")
     d = FE.robust_scale(train, d, ["wind_speed"])
-    return right_size(d.filter(F.col("split") == "train")), right_size(d.filter(F.col("split") == "test"))
+    return d.filter(F.col("split") == "train").checkpoint(eager=True), d.filter(F.col("split") == "test").checkpoint(eager=True)
 
 
 def _names(selected: DataFrame) -> list[str]:
@@ -135,7 +118,7 @@ def _rental_feature_sets(train: DataFrame) -> dict[str, list[str]]:
         "mutual_info": _names(mi),
         "voted": _names(vote),
     }
-    return {k: v for k, v in sets.items() if v}
+    return sets
 
 
 RENTAL_MODELS = [
@@ -144,6 +127,8 @@ RENTAL_MODELS = [
 
 
 def _fit_score_rental(train: DataFrame, test: DataFrame, model: str, cols: list[str]) -> DataFrame:
+    if not cols:  # nothing was selected: every model is its intercept
+        return test.withColumn("prediction", F.lit(train.agg(F.avg("label")).first()[0]))
     if model in ("linear_regression", "ridge", "lasso"):
         if model == "lasso":
             coefs = MD.lasso(train, cols, "label", alpha=0.1)
@@ -276,8 +261,8 @@ def survival_classifier_comparison(spark: SparkSession, base: str) -> DataFrame:
     train_ids = split.filter(F.col("split") == "train").select("id")
     d, cols = patient_design(patients, train_ids)
     d = d.join(split, "id")
-    train = right_size(FE.kfold_assign(d.filter(F.col("split") == "train"), "id", 5, 42))
-    test = right_size(d.filter(F.col("split") == "test"))
+    train = FE.stratified_folds(d.filter(F.col("split") == "train"), "id", "label", 5, 42).checkpoint(eager=True)
+    test = d.filter(F.col("split") == "test").checkpoint(eager=True)
     sets = _survival_sets(train, cols)
     tasks = [(m, s) for s in sets for m in SURVIVAL_MODELS]
 
@@ -305,7 +290,7 @@ def cross_validate_classifiers(spark: SparkSession, base: str) -> DataFrame:
     """Accuracy of the four classifiers on each of five folds, every transform fitted on the other four."""
     checkpoint_root(spark)
     patients = patients_table(spark, base)
-    folds = FE.kfold_assign(patients.select("id", "label"), "id", 5, 42).checkpoint(eager=True)
+    folds = FE.stratified_folds(patients.select("id", "label"), "id", "label", 5, 42).checkpoint(eager=True)
 
     def run_fold(k: int):
         train_ids = folds.filter(F.col("fold") != k).select("id")
@@ -335,7 +320,10 @@ HIDDEN = [128, 64, 32]
 
 
 def _train_outcome_network(spark: SparkSession, train: DataFrame, epochs: int = 50):
-    """Standardise on training rows, fit the 3-class network, record the loss per epoch."""
+    """Standardise on training rows and fit the 3-class network.
+
+    Returns its predictor and the training loss per epoch, also written as a table.
+    """
     scaler = FE.fit_standard(train, DIF)
 
     def scale(df: DataFrame) -> DataFrame:
@@ -344,9 +332,10 @@ def _train_outcome_network(spark: SparkSession, train: DataFrame, epochs: int =
     tr = MD.assemble(scale(train).withColumn("label", (F.col("status") - 1).cast("double")), DIF)
     model = MD.mlp_classifier([len(DIF), *HIDDEN, 3], "label", epochs=epochs).fit(tr)
     summary = model.summary() if callable(model.summary) else model.summary
-    losses = list(enumerate(summary.objectiveHistory, start=1))
+    # the first value is the loss before any update
+    losses = list(enumerate(summary.objectiveHistory[1:], start=1))
     history = spark.createDataFrame([(int(e), float(v)) for e, v in losses], "epoch int, loss double")
-    _write_table(spark, history, "match_outcome_loss")
+    history = _write_table(spark, history, "match_outcome_loss")
 
     def predict(df: DataFrame) -> DataFrame:
         scored = model.transform(MD.assemble(scale(df), DIF))
@@ -355,20 +344,29 @@ def _train_outcome_network(spark: SparkSession, train: DataFrame, epochs: int =
             {"p_home": p[0], "p_draw": p[1], "p_away": p[2], "predicted": (F.col("prediction") + 1).cast("int")}
         )
 
-    return predict
+    return predict, history
 
 
 def _non_cup(spark: SparkSession, base: str) -> DataFrame:
     return matches_table(spark, base).filter((F.col("wcm") == 0) & F.col("status").isNotNull())
 
 
+def _split_matches(spark: SparkSession, base: str) -> DataFrame:
+    m = _non_cup(spark, base)
+    return m.join(FE.stratified_split(m, "match_id", "status", 0.3, 42), "match_id")
+
+
+def match_outcome_loss(spark: SparkSession, base: str) -> DataFrame:
+    """Mean cross-entropy of the match outcome network after each training epoch."""
+    checkpoint_root(spark)
+    return _train_outcome_network(spark, _split_matches(spark, base).filter(F.col("split") == "train"))[1]
+
+
 def match_outcome_model(spark: SparkSession, base: str) -> DataFrame:
     """Train on 70% of past non-cup matches (stratified) and score the held-out 30%."""
     checkpoint_root(spark)
-    m = _non_cup(spark, base)
-    split = FE.stratified_split(m, "match_id", "status", 0.3, 42)
-    d = m.join(split, "match_id")
-    predict = _train_outcome_network(spark, d.filter(F.col("split") == "train"))
+    d = _split_matches(spark, base)
+    predict, _ = _train_outcome_network(spark, d.filter(F.col("split") == "train"))
     scored = predict(d.filter(F.col("split") == "test"))
     return scored.select("match_id", "p_home", "p_draw", "p_away", "predicted")
 
@@ -376,7 +374,7 @@ def match_outcome_model(spark: SparkSession, base: str) -> DataFrame:
 def match_outcome_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Group-stage standings from the network's most probable result per pairing (no history: draw)."""
     checkpoint_root(spark)
-    predict = _train_outcome_network(spark, _non_cup(spark, base))
+    predict, _ = _train_outcome_network(spark, _non_cup(spark, base))
     draw = draw_table(spark, base)
     feats = ST.matchup_features(ST.round_robin_pairs(draw), matches_table(spark, base))
     known = predict(feats.filter(F.col("source").isNotNull()))
@@ -401,7 +399,7 @@ RIDGE_GRID = [0.1, 1.0, 10.0]
 def _rating_examples(spark: SparkSession, base: str):
     ratings = RT.dedup_ratings(read_table(spark, base, "ratings"))
     edges = RT.clean_trust_edges(read_table(spark, base, "trust_edges"))
-    ex = ratings.withColumn("id", F.xxhash64("user_id", "item_id"))
+    ex = ratings.withColumn("id", F.concat_ws(":", "user_id", "item_id"))
     feats = RT.rating_features(ex.select("id", "user_id", "item_id"), ratings, edges)
     d = ex.join(feats, "id").withColumn("label", F.col("label").cast("double"))
     return d, ratings, edges
@@ -436,7 +434,10 @@ def _candidate_predict(name: str, params, train: DataFrame, test: DataFrame, knn
     tr, te = MD.assemble(train, RATING_FEATURES), MD.assemble(test, RATING_FEATURES)
     if name == "forest":
         trees, depth = params
-        est = RandomForestRegressor(labelCol="label", numTrees=trees, maxDepth=depth or 30, seed=42)
+        # cached node ids keep deep forests out of every task's closure
+        est = RandomForestRegressor(
+            labelCol="label", numTrees=trees, maxDepth=depth or 30, seed=42, cacheNodeIds=True, maxMemoryInMB=512
+        )
     elif name == "boosting":
         trees, rate, depth = params
         est = GBTRegressor(labelCol="label", maxIter=trees, stepSize=rate, maxDepth=depth, seed=42)
@@ -450,76 +451,110 @@ def _mse(scored: DataFrame) -> float:
     return scored.agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
 
 
-def rating_model_search(spark: SparkSession, base: str) -> DataFrame:
-    """Cross-validated search over 39 candidates; the winner predicts every requested pair."""
+@dataclass
+class RatingSearch:
+    """Cross-validated error of every candidate, and the examples they were tried on."""
+
+    errors: dict[tuple, float]
+    train: DataFrame
+    holdout: DataFrame
+    ratings: DataFrame
+    edges: DataFrame
+
+    def best(self, model: str | None = None) -> tuple:
+        """The candidate with the lowest error, of one kind of model or of all."""
+        return min((c for c in self.errors if model in (None, c[0])), key=self.errors.__getitem__)
+
+
+RATING_CANDIDATES = (
+    [("knn", p) for p in KNN_GRID] + [("forest", p) for p in FOREST_GRID] + [("boosting", p) for p in BOOST_GRID]
+    + [("kernel", p) for p in KERNEL_GRID] + [("ridge", p) for p in RIDGE_GRID]
+)
+
+
+def _search_rating_models(spark: SparkSession, base: str, folds: int = 5) -> RatingSearch:
+    """Try all candidates on ``folds`` folds of the training examples; a fifth of all examples is held out."""
     checkpoint_root(spark)
     d, ratings, edges = _rating_examples(spark, base)
     split = FE.random_split(d.select("id"), "id", 0.2, 42)
     d = d.join(split, "id").checkpoint(eager=True)
     train_raw, hold_raw = d.filter(F.col("split") == "train"), d.filter(F.col("split") == "test")
-    train = FE.kfold_assign(_scale_ratings(train_raw, train_raw), "id", 5, 42).checkpoint(eager=True)
+    train = FE.kfold_assign(_scale_ratings(train_raw, train_raw), "id", folds, 42).checkpoint(eager=True)
 
-    candidates = (
-        [("knn", p) for p in KNN_GRID] + [("forest", p) for p in FOREST_GRID] + [("boosting", p) for p in BOOST_GRID]
-        + [("kernel", p) for p in KERNEL_GRID] + [("ridge", p) for p in RIDGE_GRID]
-    )
-    folds = []
-    for k in range(5):
-        tr = right_size(train.filter(F.col("fold") != k))
-        te = right_size(train.filter(F.col("fold") == k))
-        cache = {m: _knn_scores(tr, te, m) for m in ("euclidean", "manhattan")}
-        folds.append((tr, te, cache))
-
-    def cv(cand):
-        name, params = cand
-        errs = [_mse(_candidate_predict(name, params, tr, te, cache)) for tr, te, cache in folds]
-        return sum(errs) / len(errs)
-
-    def cv_boosting(rate_depth):
+    def fold(k: int):
+        return train.filter(F.col("fold") != k).checkpoint(eager=True), train.filter(F.col("fold") == k).checkpoint(eager=True)
+
+    parts = _parallel(fold, range(folds))
+
+    def boosting(rate: float, depth: int, k: int) -> dict[tuple, float]:
         # boosting without row subsampling is deterministic and sequential, so the
         # 50-tree candidate is the first 50 trees of the 100-tree one: one fit
         # scores both through the held-out error after each tree
-        rate, depth = rate_depth
-        longest = max(t for t, r, d in BOOST_GRID if (r, d) == rate_depth)
-        per_trees: dict[int, list[float]] = {}
-        for tr, te, _ in folds:
-            est = GBTRegressor(labelCol="label", maxIter=longest, stepSize=rate, maxDepth=depth, seed=42)
-            model = est.fit(MD.assemble(tr, RATING_FEATURES))
-            curve = model.evaluateEachIteration(MD.assemble(te, RATING_FEATURES), "squared")
-            for t, r, d in BOOST_GRID:
-                if (r, d) == rate_depth:
-                    per_trees.setdefault(t, []).append(curve[t - 1])
-        return {(t, rate, depth): sum(v) / len(v) for t, v in per_trees.items()}
-
-    others = [c for c in candidates if c[0] != "boosting"]
-    pairs = sorted({(r, d) for _, r, d in BOOST_GRID})
-    results = _parallel(lambda task: cv(task) if task[0] != "pair" else cv_boosting(task[1]),
-                        others + [("pair", rd) for rd in pairs])
-    by_cand = dict(zip(others, results[: len(others)]))
-    for part in results[len(others):]:
-        for params, err in part.items():
-            by_cand[("boosting", params)] = err
-    scores = [by_cand[c] for c in candidates]
-    best_i = min(range(len(candidates)), key=lambda i: scores[i])
-    name, params = candidates[best_i]
-
-    full = _scale_ratings(train_raw, train_raw)
-    hold = _scale_ratings(train_raw, hold_raw)
-    hold_rmse = _mse(_candidate_predict(name, params, full, hold)) ** 0.5
+        tr, te = parts[k]
+        trees = [t for t, r, d in BOOST_GRID if (r, d) == (rate, depth)]
+        est = GBTRegressor(labelCol="label", maxIter=max(trees), stepSize=rate, maxDepth=depth, seed=42)
+        curve = est.fit(MD.assemble(tr, RATING_FEATURES)).evaluateEachIteration(MD.assemble(te, RATING_FEATURES), "squared")
+        return {("boosting", (t, rate, depth)): curve[t - 1] for t in trees}
+
+    def neighbours(metric: str, k: int) -> dict[tuple, float]:
+        """All settings of one metric from one search for the most neighbours."""
+        tr, te = parts[k]
+        cache = {metric: _knn_scores(tr, te, metric)}
+        own = [p for p in KNN_GRID if p[2] == metric]
+        return {("knn", p): _mse(_candidate_predict("knn", p, tr, te, cache)) for p in own}
+
+    def other(candidate: tuple, k: int) -> dict[tuple, float]:
+        return {candidate: _mse(_candidate_predict(*candidate, *parts[k]))}
+
+    # the longest fits first, so that none is left alone at the end
+    tasks = [(boosting, r, d) for r, d in sorted({(r, d) for _, r, d in BOOST_GRID}, key=lambda x: -x[1])]
+    tasks += [(neighbours, m) for m in sorted({m for *_, m in KNN_GRID})]
+    tasks += [(other, c) for c in RATING_CANDIDATES if c[0] not in ("boosting", "knn")]
+    found = _parallel(lambda task: task[0][0](*task[0][1:], task[1]), [(t, k) for t in tasks for k in range(folds)])
+    errors = {c: sum(part[c] for part in found if c in part) / folds for c in RATING_CANDIDATES}
+    return RatingSearch(errors, train_raw, hold_raw, ratings, edges)
+
+
+def rating_model_search(spark: SparkSession, base: str) -> DataFrame:
+    """Cross-validated search over 39 candidates; the winner, refitted on all examples, predicts every requested pair."""
+    search = _search_rating_models(spark, base)
+    name, params = search.best()
+    hold = _scale_ratings(search.train, search.holdout)
+    rmse = _mse(_candidate_predict(name, params, _scale_ratings(search.train, search.train), hold)) ** 0.5
+    chosen = [(name, str(params), float(search.errors[name, params]), float(rmse))]
     _write_table(
         spark,
-        spark.createDataFrame([(name, str(params), float(scores[best_i]), float(hold_rmse))],
-                              "model string, params string, cv_mse double, holdout_rmse double"),
+        spark.createDataFrame(chosen, "model string, params string, cv_mse double, holdout_rmse double"),
         "rating_model_search_report",
     )
 
+    every = search.train.unionByName(search.holdout)
     pairs = read_table(spark, base, "rating_pairs")
-    pf = RT.rating_features(pairs, ratings, edges)
-    gmean = train_raw.agg(F.avg("label")).first()[0]
-    scored = _candidate_predict(name, params, full, _scale_ratings(train_raw, pf.withColumn("label", F.lit(None).cast("double"))))
+    pf = RT.rating_features(pairs, search.ratings, search.edges).withColumn("label", F.lit(None).cast("double"))
+    scored = _candidate_predict(name, params, _scale_ratings(every, every), _scale_ratings(every, pf))
+    mean = every.agg(F.avg("label")).first()[0]
     out = pairs.select("id").join(scored.select("id", "prediction"), "id", "left").select(
-        "id", F.coalesce(F.col("prediction"), F.lit(gmean)).alias("prediction")
+        "id", F.coalesce(F.col("prediction"), F.lit(mean)).alias("prediction")
     )
     return _write_table(spark, out, "rating_predictions")
 
 
+def rating_holdout_report(spark: SparkSession, base: str) -> DataFrame:
+    """The best setting of each kind of rating model, with its cross-validated and hold-out errors."""
+    search = _search_rating_models(spark, base)
+    full, hold = _scale_ratings(search.train, search.train), _scale_ratings(search.train, search.holdout)
+    winner = search.best()
+
+    def report(model: str):
+        _, params = candidate = search.best(model)
+        m = E.regression_metrics(_candidate_predict(model, params, full, hold)).first()
+        return (
+            model, str(params), float(search.errors[candidate]), m["rmse"], m["mae"], m["mse"], m["r2"], candidate == winner,
+        )
+
+    rows = _parallel(report, sorted({name for name, _ in RATING_CANDIDATES}))
+    out = spark.createDataFrame(
+        rows,
+        "model string, parameters string, cv_mse double, rmse double, mae double, mse double, r2 double, chosen boolean",
+    )
+    return _write_table(spark, out, "rating_holdout_report")

@@ -50,9 +50,20 @@ ERR_PARSE = "ERR_PARSE"
 def whole_number(text: Column) -> Column:
     """Long value of numeric text that is a whole number (``12``, ``-5``, ``12.0``), else NULL."""
     direct = text.try_cast("bigint")
-    dec = text.try_cast("decimal(38,6)")
-    from_dec = F.when(dec == F.floor(dec), dec.try_cast("bigint"))
-    return F.coalesce(direct, from_dec)
+    # a cast to decimal rounds, so a fraction must consist of zeros as text
+    no_fraction = F.when(text.rlike(r"^\s*[+-]?\d+\.0*\s*$"), F.substring_index(text, ".", 1).try_cast("bigint"))
+    dec = text.try_cast("decimal(38,18)")
+    exponent = F.when(text.rlike("[eE]") & (dec == F.floor(dec)), dec.try_cast("bigint"))
+    return F.coalesce(direct, no_fraction, exponent)
+
+
+# A full date, then optionally a time of day and an offset.
+ISO_8601 = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?\s?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+
+
+def event_time(text: Column) -> Column:
+    """Timestamp of ISO-8601 text, else NULL; a bare time or year is not a moment."""
+    return F.when(text.rlike(ISO_8601), text.try_cast("timestamp"))
 
 
 def decoded_columns(wire: Column) -> dict[str, Column]:
@@ -63,7 +74,7 @@ def decoded_columns(wire: Column) -> dict[str, Column]:
         if f.name in MONEY_FIELDS:
             out[f.name] = whole_number(raw)
         elif f.name == "timestamp":
-            out[f.name] = raw.try_cast("timestamp")
+            out[f.name] = event_time(raw)
         elif f.name == "location":
             lat = raw["lat"].try_cast("decimal(10,6)")
             lng = raw["lng"].try_cast("decimal(10,6)")
@@ -110,7 +121,7 @@ def conformance_expr(keys: Column, wire: Column) -> Column:
         checks.append(wire[name].isNotNull())
     for name in MONEY_FIELDS:
         checks.append(whole_number(wire[name]).isNotNull())
-    checks.append(wire["timestamp"].try_cast("timestamp").isNotNull())
+    checks.append(event_time(wire["timestamp"]).isNotNull())
     checks.append(wire["location"]["lat"].try_cast("decimal(10,6)").isNotNull())
     checks.append(wire["location"]["lng"].try_cast("decimal(10,6)").isNotNull())
     for name, domain in DOMAINS.items():

@@ -119,12 +119,16 @@ def read_dead_letters(spark: SparkSession, error_sink: str) -> DataFrame:
 # Fraud detection
 
 
-def _decoded_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
-    return decode_payment_messages(read_topic(spark, source)).filter(
+def _decoded_stream(spark: SparkSession, source: TopicSource, keep: tuple[str, ...] = ()) -> DataFrame:
+    return decode_payment_messages(read_topic(spark, source), keep).filter(
         F.col("transaction_id").isNotNull()
     )
 
 
+# How long after a record arrived the topic may deliver it again.
+REDELIVERY_DELAY = "1 day"
+
+
 def fraud_rule_streams(
     spark: SparkSession, source: TopicSource, baseline: DataFrame, hours: DataFrame
 ) -> dict[str, DataFrame]:
@@ -135,10 +139,11 @@ def fraud_rule_streams(
         return tx.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["transaction_id"])
 
     velocity = FR.fraud_velocity(deduped(FR.WATERMARKS[FR.VELOCITY]))
-    geo = FR.fraud_geo_stream(tx)
+    geo = FR.fraud_geo_stream(deduped(FR.WATERMARKS[FR.GEO]))
     amount = FR.fraud_amount_stream(deduped(FR.WATERMARKS[FR.AMOUNT]), baseline)
-    # stateless: late rows alert too; redeliveries are collapsed when the feed is read
-    outside = FR.fraud_outside_hours(tx, hours)
+    # late rows alert too, so copies are told by arrival instead of event time
+    arrived = _decoded_stream(spark, source, keep=("broker_ts",)).withWatermark("broker_ts", REDELIVERY_DELAY)
+    outside = FR.fraud_outside_hours(arrived.dropDuplicatesWithinWatermark(["transaction_id"]), hours)
     return {
         FR.VELOCITY: FR.velocity_alerts(not_control(velocity)),
         FR.GEO: FR.geo_alerts(not_control(geo)),
@@ -172,21 +177,10 @@ def start_fraud_detection(
 
 
 def read_alert_feed(spark: SparkSession, alert_sink: str) -> DataFrame:
-    """The published alert feed: every rule's committed alerts with a common schema.
-
-    The stateless outside-hours rule may see a redelivered payment twice;
-    its alerts are keyed by transaction id, so the feed keeps one.
-    """
+    """The published alert feed: every rule's committed alerts with a common schema."""
     feeds = []
     for rule in (FR.VELOCITY, FR.GEO, FR.AMOUNT, FR.OUTSIDE_HOURS):
-        df = spark.read.schema(ALERT_SCHEMA).json(os.path.join(alert_sink, rule))
-        if rule == FR.OUTSIDE_HOURS:
-            df = (
-                df.withColumn("_tid", F.col("metadata")["transaction_id"])
-                .dropDuplicates(["_tid"])
-                .drop("_tid")
-            )
-        feeds.append(df)
+        feeds.append(spark.read.schema(ALERT_SCHEMA).json(os.path.join(alert_sink, rule)))
     out = feeds[0]
     for df in feeds[1:]:
         out = out.unionByName(df)

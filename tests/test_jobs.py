@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -48,17 +49,23 @@ def test_consumer_stream_equals_batch_dead_letters(spark, sf001):
     assert_matches_sql(stream, M.DEAD_LETTERS_SQL, sf001)
 
 
-def test_fraud_stream_is_within_batch_alerts(spark, sf001):
-    stream = J.fraud_detection_stream(spark, sf001)
-    batch = M.fraud_alerts(spark, sf001)
-    key = ["customer_id", "fraud_type"]
-    s = sorted(tuple(r) for r in stream.select(*key).collect())
-    b = sorted(tuple(r) for r in batch.select(*key).collect())
-    assert len(s) >= 0.9 * len(b)
-    missing = list(b)
-    for row in s:
-        assert row in missing
-        missing.remove(row)
+def test_fraud_stream_publishes_each_rule_once(spark, sf001):
+    def alerts(df):
+        return Counter((r.fraud_type, r.customer_id, str(sorted(r.metadata.items()))) for r in df.collect())
+
+    stream, batch = alerts(J.fraud_detection_stream(spark, sf001)), alerts(M.fraud_alerts(spark, sf001))
+    assert max(stream.values()) == 1
+    for rule in {key[0] for key in batch}:
+        expected = {key for key in batch if key[0] == rule}
+        # late payments may miss a window, or leave it with a smaller count
+        assert len(expected & set(stream)) >= 0.9 * len(expected), rule
+
+
+def test_alert_feed_summary_counts_every_alert(spark, sf001):
+    rows = J.alert_feed_summary(spark, sf001).collect()
+    assert sum(r.alerts for r in rows) == M.fraud_alerts(spark, sf001).count()
+    assert all(r.alert_date is not None for r in rows)
+    assert all((r.merchant_category is None) == (r.fraud_type == "velocity_check") for r in rows)
 
 
 def test_commission_streams_emit_each_window_once(spark, sf001):
