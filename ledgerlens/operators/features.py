@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.quantiles import grouped_quantiles
 from ledgerlens.operators.ranking import global_rank
 from ledgerlens.functions.time import first_token_date
 from ledgerlens.operators.profiling import missing_as_null
@@ -181,10 +182,11 @@ def minmax_scale(train: DataFrame, df: DataFrame, cols: list[str]) -> DataFrame:
 
 def robust_scale(train: DataFrame, df: DataFrame, cols: list[str]) -> DataFrame:
     """(x - median) / IQR with training quantiles (linear interpolation); divisor 1 when IQR is 0."""
-    d = missing_as_null(train.select(cols), cols)
-    row = d.agg(
-        *[F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c) for c in cols]
-    ).first()
+    d = missing_as_null(train.select(cols), cols).select([F.col(c).cast("double").alias(c) for c in cols])
+    quartiles = grouped_quantiles(
+        d.unpivot([], cols, "column", "value"), ["column"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    )
+    row = {r["column"]: (r["q1"], r["median"], r["q3"]) for r in quartiles.collect()}
     out = missing_as_null(df, cols)
     exprs = {}
     for c in cols:
@@ -194,6 +196,14 @@ def robust_scale(train: DataFrame, df: DataFrame, cols: list[str]) -> DataFrame:
     return out.withColumns(exprs)
 
 
+def recode(column: Column, mapping: dict, default=None) -> Column:
+    """The value that ``mapping`` gives for each value of ``column``; ``default`` for all others and NULL."""
+    if not mapping:
+        return F.lit(default)
+    pairs = F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])
+    return F.coalesce(F.try_element_at(pairs, column), F.lit(default))
+
+
 # ---------------------------------------------------------------------------
 # Encoders
 

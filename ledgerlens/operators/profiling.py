@@ -12,6 +12,8 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
+from ledgerlens.operators.quantiles import grouped_quantiles
 from pyspark.sql import types as T
 
 
@@ -36,16 +38,15 @@ def _long(df: DataFrame, cols: list[str], name: str = "column", value: str = "va
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column."""
     long = _long(missing_as_null(df.select(cols), cols), cols).filter(F.col("value").isNotNull())
-    return long.groupBy("column").agg(
+    stats = long.groupBy("column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", F.lit(0.25)).alias("q25"),
-        F.percentile("value", F.lit(0.5)).alias("q50"),
-        F.percentile("value", F.lit(0.75)).alias("q75"),
         F.max("value").alias("max"),
     )
+    quartiles = grouped_quantiles(long, ["column"], "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+    return stats.join(quartiles, "column").select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def describe_categorical(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -149,11 +150,7 @@ def kde(df: DataFrame, col: str, grid: int = 200) -> DataFrame:
 def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
     """Quartiles, whiskers at the last values within 1.5 IQR, and outlier count per group."""
     x = df.select(by, F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    q = x.groupBy(by).agg(
-        F.percentile("x", F.lit(0.25)).alias("q1"),
-        F.percentile("x", F.lit(0.5)).alias("median"),
-        F.percentile("x", F.lit(0.75)).alias("q3"),
-    ).withColumns(
+    q = grouped_quantiles(x, [by], "x", {"q1": 0.25, "median": 0.5, "q3": 0.75}).withColumns(
         {
             "lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
             "hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")),

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import iso_year, time_of_day, utc_instant
+from ledgerlens.operators.quantiles import grouped_quantiles
 
 AS_OF = "2026-04-01T00:00:00+00:00"
 LOOKBACK_DAYS = 90
@@ -47,8 +48,12 @@ def apply_retention(history: DataFrame, as_of=AS_OF, ttl_seconds: int = RETENTIO
 
 
 def distinct_payments(history: DataFrame) -> DataFrame:
-    """One row per ``transaction_id``; stored copies are identical, so any copy will do."""
-    return history.dropDuplicates(["transaction_id"])
+    """One row per ``transaction_id``.
+
+    Stored copies are identical, so whole rows are compared: select the needed
+    columns first, and both shuffle and hash table hold only those.
+    """
+    return history.distinct()
 
 
 def with_time_of_day(tx: DataFrame) -> DataFrame:
@@ -146,19 +151,17 @@ def category_segments(tx: DataFrame, metrics: DataFrame) -> DataFrame:
 
 
 def category_stats(tx: DataFrame) -> DataFrame:
-    """Category volume ranking with an exact median.
-
-    Spark's ``percentile`` keeps a count per distinct value and merges partial
-    maps, so its state is bounded by the number of distinct amounts, not rows.
-    """
-    return tx.groupBy("merchant_category").agg(
+    """Category volume ranking with an exact median."""
+    stats = tx.groupBy("merchant_category").agg(
         *_volume(),
         F.avg("amount").alias("avg_amount"),
         F.sum("commission_amount").alias("total_commission"),
         F.try_divide(F.sum("commission_amount"), F.sum("amount")).alias("commission_rate"),
         F.count_distinct("customer_id").alias("unique_customers"),
-        F.percentile("amount", F.lit(0.5)).alias("median_amount"),
     )
+    medians = grouped_quantiles(tx, ["merchant_category"], "amount", {"median_amount": 0.5})
+    same = F.col("s.merchant_category").eqNullSafe(F.col("m.merchant_category"))
+    return stats.alias("s").join(medians.alias("m"), same, "left").select("s.*", "m.median_amount")
 
 
 def category_stats_approx(tx: DataFrame, accuracy: int = 10_000, rsd: float = 0.01) -> DataFrame:

@@ -30,7 +30,9 @@ def decoded_transactions(spark: SparkSession, base: str) -> DataFrame:
 
 def baseline(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return R.customer_baseline(R.distinct_payments(read_table(spark, base, "payments")))
+    return R.customer_baseline(
+        R.distinct_payments(read_table(spark, base, "payments").select("transaction_id", "customer_id", "amount"))
+    )
 
 
 def decode_payment_messages(spark: SparkSession, base: str) -> DataFrame:

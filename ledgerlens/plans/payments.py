@@ -24,66 +24,71 @@ def payments_table(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "payments")
 
 
-def report_window(spark: SparkSession, base: str, as_of=R.AS_OF, lookback_days: int = R.LOOKBACK_DAYS) -> DataFrame:
-    """Distinct payments of the report window."""
-    return R.distinct_payments(R.history_window(payments_table(spark, base), as_of, lookback_days))
+def report_window(
+    spark: SparkSession, base: str, *columns: str, as_of=R.AS_OF, lookback_days: int = R.LOOKBACK_DAYS
+) -> DataFrame:
+    """Id, time and ``columns`` of the distinct payments in the report window."""
+    history = R.history_window(payments_table(spark, base), as_of, lookback_days)
+    return R.distinct_payments(history.select("transaction_id", "timestamp", *columns))
 
 
 def daily_volume(spark: SparkSession, base: str) -> DataFrame:
-    return R.daily_volume(report_window(spark, base))
+    return R.daily_volume(report_window(spark, base, "amount"))
 
 
 def merchant_peaks(spark: SparkSession, base: str) -> DataFrame:
-    return R.merchant_peaks(report_window(spark, base))
+    return R.merchant_peaks(report_window(spark, base, "merchant_category", "amount"))
 
 
 def customer_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return R.customer_metrics(report_window(spark, base))
+    return R.customer_metrics(report_window(spark, base, "customer_id", "merchant_category", "amount"))
 
 
 def segment_stats(spark: SparkSession, base: str) -> DataFrame:
-    return R.segment_stats(R.customer_metrics(report_window(spark, base)))
+    return R.segment_stats(R.customer_metrics(report_window(spark, base, "customer_id", "merchant_category", "amount")))
 
 
 def category_segments(spark: SparkSession, base: str) -> DataFrame:
-    tx = report_window(spark, base)
+    tx = report_window(spark, base, "customer_id", "merchant_category", "amount")
     return R.category_segments(tx, R.customer_metrics(tx))
 
 
 def category_stats(spark: SparkSession, base: str) -> DataFrame:
-    return R.category_stats(report_window(spark, base))
+    return R.category_stats(report_window(spark, base, "customer_id", "merchant_category", "amount", "commission_amount"))
 
 
 def category_stats_approx(spark: SparkSession, base: str) -> DataFrame:
-    return R.category_stats_approx(report_window(spark, base))
+    return R.category_stats_approx(report_window(spark, base, "customer_id", "merchant_category", "amount"))
 
 
 def category_time_of_day(spark: SparkSession, base: str) -> DataFrame:
-    return R.category_time_of_day(report_window(spark, base))
+    return R.category_time_of_day(report_window(spark, base, "merchant_category", "amount"))
 
 
 def time_of_day_stats(spark: SparkSession, base: str) -> DataFrame:
-    return R.time_of_day_stats(report_window(spark, base))
+    return R.time_of_day_stats(report_window(spark, base, "customer_id", "amount"))
 
 
 def weekly_spend(spark: SparkSession, base: str) -> DataFrame:
-    return R.weekly_spend(report_window(spark, base, lookback_days=365))
+    return R.weekly_spend(report_window(spark, base, "amount", lookback_days=365))
 
 
 def commission_by_category(spark: SparkSession, base: str) -> DataFrame:
-    return R.commission_by_category(report_window(spark, base))
+    return R.commission_by_category(report_window(spark, base, "merchant_id", "merchant_category", "amount", "commission_amount"))
 
 
 def commission_trends(spark: SparkSession, base: str) -> DataFrame:
-    return R.commission_trends(report_window(spark, base))
+    return R.commission_trends(report_window(spark, base, "merchant_category", "amount", "commission_amount"))
 
 
 def commission_what_if(spark: SparkSession, base: str) -> DataFrame:
-    return R.commission_what_if(report_window(spark, base))
+    return R.commission_what_if(report_window(spark, base, "merchant_category", "amount", "commission_amount"))
 
 
 def customer_baseline(spark: SparkSession, base: str) -> DataFrame:
-    return R.customer_baseline(R.distinct_payments(payments_table(spark, base)))
+    return R.customer_baseline(
+        R.distinct_payments(payments_table(spark, base).select("transaction_id", "customer_id", "amount"))
+    )
 
 
 def history_window(spark: SparkSession, base: str) -> DataFrame:
@@ -104,7 +109,13 @@ def time_of_day_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def derive_fees(spark: SparkSession, base: str) -> DataFrame:
-    return _derive_fees(R.distinct_payments(payments_table(spark, base)))
+    return _derive_fees(
+        R.distinct_payments(
+            payments_table(spark, base).select(
+                "transaction_id", "amount", "commission_amount", "vat_amount", "total_amount"
+            )
+        )
+    )
 
 
 def encode_payment_messages(spark: SparkSession, base: str) -> DataFrame:

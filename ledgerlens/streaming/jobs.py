@@ -27,7 +27,7 @@ from ledgerlens.operators import commission as C
 from ledgerlens.operators import fraud as FR
 from ledgerlens.operators import validation as V
 from ledgerlens.sources.messages import decode_payment_messages
-from ledgerlens.streaming.topic import TopicSource, not_control, read_topic
+from ledgerlens.streaming.topic import message_rows, not_control, read_topic, TopicSource
 
 DEAD_LETTER_SCHEMA = T.StructType(
     [
@@ -71,6 +71,13 @@ def state_partitions(spark: SparkSession, n: int | None):
 JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
+def _writer(df: DataFrame, sink: str | dict, name: str, key: str | None = None):
+    """Append ``df`` as JSON to the folder ``sink/<name>``, or to the topic that Kafka options describe."""
+    if isinstance(sink, dict):
+        return message_rows(df, key).writeStream.format("kafka").options(**sink)
+    return df.writeStream.format("json").option("path", os.path.join(sink, name))
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
@@ -157,19 +164,23 @@ def start_fraud_detection(
     source: TopicSource,
     baseline: DataFrame,
     hours: DataFrame,
-    alert_sink: str,
+    alert_sink: str | dict,
     checkpoint: str,
     available_now: bool = False,
     partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start one append-mode query per rule, writing JSON alerts under ``alert_sink/<rule>``."""
+    """Start one append-mode query per rule.
+
+    ``alert_sink`` is a folder, which gets JSON files under ``<rule>``, or the
+    options of a Kafka sink (``kafka.bootstrap.servers``, ``topic``), which
+    gets a JSON message per alert, keyed by customer.
+    """
     queries = []
     with state_partitions(spark, partitions):
         for rule, alerts in fraud_rule_streams(spark, source, baseline, hours).items():
             writer = (
-                alerts.writeStream.format("json")
+                _writer(alerts, alert_sink, rule, key="customer_id")
                 .outputMode("append")
-                .option("path", os.path.join(alert_sink, rule))
                 .option("checkpointLocation", os.path.join(checkpoint, rule))
             )
             queries.append(_trigger(writer, available_now).start())

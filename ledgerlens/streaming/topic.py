@@ -70,6 +70,12 @@ def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
     return stream
 
 
+def message_rows(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Rows as topic messages: ``value`` is the row as JSON, ``key`` the text of one column."""
+    value = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("value")
+    return df.select(F.col(key).cast("string").alias("key"), value) if key else df.select(value)
+
+
 def end_of_input_record() -> dict:
     """A valid payment far in the future: its event time moves every watermark past all windows."""
     payload = {

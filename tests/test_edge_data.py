@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from ledgerlens.operators import models as MD
 from ledgerlens.operators import selection as SE
 from ledgerlens.operators import validation as V
 from ledgerlens.operators.inference import welch_test
+from ledgerlens.operators.quantiles import grouped_quantiles
 from ledgerlens.operators.ranking import global_rank
 from ledgerlens.plans import payments as P
 from ledgerlens.sources.messages import event_time, whole_number
-from ledgerlens.sources.tables import PAYMENT_MESSAGES
-from ledgerlens.streaming.topic import end_of_input_record
+from ledgerlens.sources.tables import PAYMENT_MESSAGES, read_csv
+from ledgerlens.streaming.topic import end_of_input_record, message_rows
 
 
 @pytest.mark.parametrize(
@@ -112,3 +114,29 @@ def test_velocity_profile_counts_half_open_windows(spark, tmp_path):
     tx.select("transaction_id", "customer_id", F.to_timestamp("t").alias("timestamp")).write.parquet(str(tmp_path / "payments.parquet"))
     got = {r.customer_id: r.max_payments for r in P.customer_velocity_profile(spark, str(tmp_path)).collect()}
     assert got == {"apart": 1, "together": 2, "instant": 6, "midnight": 2}
+
+
+def test_quantiles_equal_interpolated_ranks(spark):
+    pick = random.Random(3)
+    rows = [(pick.choice(["a", "b", None]), pick.choice([None, *range(9)]), ) for _ in range(400)] + [("one", 5), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = {r.g: (r.low, r.mid) for r in grouped_quantiles(df, ["g"], "v", {"low": 0.1, "mid": 0.5}).collect()}
+    want = df.where("v is not null").groupBy("g").agg(F.percentile("v", 0.1).alias("low"), F.percentile("v", 0.5).alias("mid"))
+    assert got == {r.g: pytest.approx((r.low, r.mid)) for r in want.collect()}
+
+
+def test_recode(spark):
+    df = spark.createDataFrame([(1,), (2,), (None,)], "season int")
+    assert [r[0] for r in df.select(FE.recode(F.col("season"), {1: "winter"}, "other")).collect()] == ["winter", "other", "other"]
+
+
+def test_csv_with_declared_schema(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('id,name,day\n1,"a, ""b""\nc",2026-01-02\nx,,oops\n')
+    rows = read_csv(spark, str(tmp_path / "t.csv"), "id int, name string, day date").collect()
+    assert [(r.id, r.name, str(r.day)) for r in rows] == [(1, 'a, "b"\nc', "2026-01-02"), (None, None, "None")]
+
+
+def test_alerts_as_topic_messages(spark):
+    alert = spark.createDataFrame([("c1", {"n": "6"})], "customer_id string, metadata map<string,string>")
+    row = message_rows(alert, "customer_id").first()
+    assert row.key == "c1" and json.loads(row.value) == {"customer_id": "c1", "metadata": {"n": "6"}}

@@ -22,7 +22,7 @@ def test_pattern_reports_written_and_counted(spark, sf001):
 
 
 def test_report_rerun_replaces_rows(spark, sf001, tmp_path):
-    tx = P.report_window(spark, sf001)
+    tx = P.report_window(spark, sf001, "customer_id", "merchant_id", "merchant_category", "amount", "commission_amount")
     reports = R.commission_reports(tx)
     target = str(tmp_path / "reports")
     first = {r[0]: r[1] for r in sinks.write_reports(spark, reports, target, R.AS_OF).collect()}
