@@ -16,9 +16,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.samples import sample_per_group
+
 KINDS = ("assign", "access", "hex", "format")
 # A name, a sign and a value of six characters or more; letters in either case.
 ASSIGN = re.compile(
@@ -157,7 +159,7 @@ class CredentialModel:
         return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
 
 
-def fit_credential_model(docs: DataFrame, *, examples: int = 2000, margin: float = 0.5) -> CredentialModel:
+def fit_credential_model(docs: DataFrame, *, examples: int = 1000, margin: float = 0.5) -> CredentialModel:
     """Learn formats from at most ``examples`` credentials and as many long strings without digits.
 
     All texts are searched; distinct values with the smallest hashes are kept.
@@ -179,17 +181,8 @@ def fit_credential_model(docs: DataFrame, *, examples: int = 2000, margin: float
                 names=["value", "secret"],
             )
 
-    order = Window.partitionBy("secret").orderBy(F.xxhash64("value"), "value")
-    # Window limits rows within each task before any of them are brought together.
-    rows = (
-        docs.select("text")
-        .mapInArrow(examples_in, "value string, secret boolean")
-        .withColumn("place", F.dense_rank().over(order))
-        .where(F.col("place") <= examples)
-        .select("value", "secret")
-        .distinct()
-        .collect()
-    )
+    values = docs.select("text").mapInArrow(examples_in, "value string, secret boolean").distinct()
+    rows = sample_per_group(values, "secret", "value", examples).collect()
     known = {flag: sorted(r["value"] for r in rows if r["secret"] == flag) for flag in (True, False)}
     credential, ordinary = learn_format(known[True]), learn_format(known[False])
     if not (known[True] and known[False]):

@@ -15,9 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.samples import sample_per_group
+
 UNKNOWN = "und"
 SIZE = 4096
 LETTER = re.compile(r"[^\W\d_]")
@@ -109,10 +111,7 @@ def fit_language_model(
                 names=["counts", "lang"],
             )
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (
-        known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_language)
-    )
+    picked = sample_per_group(known.select("doc_id", "lang"), "lang", "doc_id", rows_per_language)
     sample = (
         known.join(picked.select("doc_id", "lang").distinct(), ["doc_id", "lang"], "left_semi")
         .select("text", "lang")
