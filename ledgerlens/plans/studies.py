@@ -45,6 +45,11 @@ def _write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _stratified_folds(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """(id, fold) as a table of known size, so that joining it leaves the partitioning of the larger side."""
+    return _write_table(spark, FE.stratified_folds(df.select("id", "label"), "id", "label", 5, 42).select("id", "fold"), "folds")
+
+
 def _impute_means(train: DataFrame, df: DataFrame, cols: list[str]) -> DataFrame:
     """Fill NULL (and NaN) with training means."""
     means = missing_as_null(train.select(cols), cols).agg(*[F.avg(c).alias(c) for c in cols]).first()
@@ -261,7 +266,8 @@ def survival_classifier_comparison(spark: SparkSession, base: str) -> DataFrame:
     train_ids = split.filter(F.col("split") == "train").select("id")
     d, cols = patient_design(patients, train_ids)
     d = d.join(split, "id")
-    train = FE.stratified_folds(d.filter(F.col("split") == "train"), "id", "label", 5, 42).checkpoint(eager=True)
+    train = d.filter(F.col("split") == "train")
+    train = train.join(_stratified_folds(spark, train), "id").checkpoint(eager=True)
     test = d.filter(F.col("split") == "test").checkpoint(eager=True)
     sets = _survival_sets(train, cols)
     tasks = [(m, s) for s in sets for m in SURVIVAL_MODELS]
@@ -290,7 +296,7 @@ def cross_validate_classifiers(spark: SparkSession, base: str) -> DataFrame:
     """Accuracy of the four classifiers on each of five folds, every transform fitted on the other four."""
     checkpoint_root(spark)
     patients = patients_table(spark, base)
-    folds = FE.stratified_folds(patients.select("id", "label"), "id", "label", 5, 42).checkpoint(eager=True)
+    folds = _stratified_folds(spark, patients)
 
     def run_fold(k: int):
         train_ids = folds.filter(F.col("fold") != k).select("id")
