@@ -131,9 +131,15 @@ def pattern_spans(text: str) -> list[tuple[int, int, str, str]]:
 
 def other_strings(text: str, found: list[tuple]) -> list[tuple[int, int, str]]:
     """Long strings of credential characters that no pattern touches."""
-    return [
-        (*m.span(), m[0]) for m in CANDIDATE.finditer(text) if not any(s < m.end() and m.start() < e for s, e, *_ in found)
-    ]
+    touched = sorted((start, end) for start, end, *_ in found)
+    others, passed, reach = [], 0, 0
+    for m in CANDIDATE.finditer(text):
+        while passed < len(touched) and touched[passed][0] < m.end():
+            reach = max(reach, touched[passed][1])
+            passed += 1
+        if reach <= m.start():
+            others.append((*m.span(), m[0]))
+    return others
 
 
 @dataclass

@@ -22,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from ledgerlens.llm.words import type_of
 
@@ -51,6 +52,24 @@ def byte_level_encoder(tokenizer_file: str) -> tiktoken.Encoding:
     )
 
 
+@lru_cache(maxsize=2)
+def patient_tokenizer(tokenizer_file: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file)
+
+
+def token_ids(text: str, tokenizer_file: str) -> np.ndarray:
+    """Ids of ``text``.
+
+    The fast encoder gives up on white space hundreds of thousands of
+    characters long; the slower one takes such texts and gives the same ids.
+    """
+    encoder = byte_level_encoder(tokenizer_file)
+    try:
+        return encoder.encode_to_numpy(text, allowed_special=encoder.special_tokens_set)
+    except ValueError:
+        return np.array(patient_tokenizer(tokenizer_file).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def difference_partition(sizes: np.ndarray, windows: int) -> list[list[int]]:
     """Item numbers of each of ``windows`` groups with nearly equal sums.
 
@@ -124,8 +143,6 @@ def pack_documents(
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(tokenizer_file)
-        special = encoder.special_tokens_set
         first_sequence = TaskContext.get().partitionId() << 33
         sequences = 0
         rest: list[tuple] = []  # (id, start, ids, tokens of the document)
@@ -163,9 +180,7 @@ def pack_documents(
             arrow_type = batch.schema.field(0).type
             full: list[tuple] = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(
-                    encoder.encode_to_numpy(text.as_py() or "", allowed_special=special), end_id
-                ).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", tokenizer_file), end_id).astype("<u4")
                 total = len(ids)
                 whole = total - total % capacity
                 for start in range(0, whole, capacity):

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.packing import byte_level_encoder, difference_partition, fit_windows, pack_documents
+from ledgerlens.llm.packing import byte_level_encoder, difference_partition, fit_windows, pack_documents, token_ids
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -28,6 +28,11 @@ def test_special_token_in_text_is_one_id():
     assert encoder.encode(text, allowed_special=encoder.special_tokens_set) == REFERENCE.encode(text).ids
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000 + "x", "\n " * 500_000, "a" * 1_000_000])
+def test_very_long_runs_have_the_same_ids(text):
+    assert token_ids(text, FILE).tolist() == REFERENCE.encode(text, add_special_tokens=False).ids
+
+
 @given(st.lists(st.integers(1, 100), min_size=1, max_size=40), st.integers(1, 12))
 def test_partition_holds_every_item_once(sizes, windows):
     groups = difference_partition(np.array(sizes), windows)
