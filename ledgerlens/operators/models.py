@@ -191,11 +191,10 @@ def knn_candidates(
             dist = F.sqrt(sum(x * x for x in diffs))
         pairs = q.join(r, "cell").select("qid", "rid", "y", dist.alias("dist")).filter(F.col("dist") <= radius)
         w = Window.partitionBy("qid").orderBy("dist", "rid")
-        ranked = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+        ranked = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).checkpoint(eager=True)
         counts = ranked.groupBy("qid").agg(F.max("rank").alias("m"))
         done_ids = counts.filter(F.col("m") >= k).select("qid")
-        done = ranked.join(done_ids, "qid").checkpoint(eager=True)
-        resolved.append(done)
+        resolved.append(ranked.join(done_ids, "qid"))
         pending = pending.join(done_ids, "qid", "left_anti").checkpoint(eager=True)
         if pending.isEmpty():
             break

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from ledgerlens.operators.quantiles import grouped_quantiles
 from pyspark.sql import types as T
 
+from ledgerlens.operators.quantiles import grouped_quantiles, value_places
+from ledgerlens.operators.skew import spread_join
+
 
 def missing_as_null(df: DataFrame, cols: list[str]) -> DataFrame:
     """NaN becomes NULL in the given double/float columns."""
@@ -157,10 +158,11 @@ def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
         }
     )
     # values outside the whiskers are exactly those outside the fences
-    return x.join(q, by).groupBy(by, "q1", "median", "q3").agg(
+    counts = x.groupBy(by, "x").agg(F.count(F.lit(1)).alias("c"))
+    return spread_join(counts, q, [by], ["x"]).groupBy(by, "q1", "median", "q3").agg(
         F.min(F.when(F.col("x") >= F.col("lo"), F.col("x"))).alias("lower_whisker"),
         F.max(F.when(F.col("x") <= F.col("hi"), F.col("x"))).alias("upper_whisker"),
-        F.count_if((F.col("x") < F.col("lo")) | (F.col("x") > F.col("hi"))).alias("outlier_count"),
+        F.sum(F.when((F.col("x") < F.col("lo")) | (F.col("x") > F.col("hi")), F.col("c")).otherwise(0)).alias("outlier_count"),
     )
 
 
@@ -206,40 +208,39 @@ def pearson_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def average_ranks(df: DataFrame, key: list[str], value: str) -> DataFrame:
-    """Average rank (ties averaged) of each distinct ``value`` within ``key``.
-
-    Ranks are computed over distinct values with their multiplicities, so the
-    sorted window holds one row per distinct value, not per input row.
-    """
-    counts = df.groupBy(*key, value).agg(F.count(F.lit(1)).alias("m"))
-    w = Window.partitionBy(*key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.withColumn("cum", F.sum("m").over(w)).select(
-        *key, value, (F.col("cum") - (F.col("m") - 1) / 2.0).alias(f"{value}_rank")
-    )
+    """Average rank (ties averaged) of each distinct ``value`` within ``key``, less the mean rank."""
+    places = value_places(df, key, value)
+    rank = F.col("end") - (F.col("c") - 1) / 2.0 - (F.col("n") + 1) / 2.0
+    return places.select(*[F.col("g")[k].alias(k) for k in key], F.col("v").alias(value), rank.alias(f"{value}_rank"))
 
 
 def spearman_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson correlation of average ranks, ranked over each pair's complete rows."""
+    """Pearson correlation of average ranks, ranked over each pair's complete rows.
+
+    Each unordered pair is computed once, from the counts of its joint values.
+    """
     d = missing_as_null(df.select(cols), cols)
-    parts = []
-    for a, b in _pairs(cols):
-        parts.append(
-            d.filter(F.col(a).isNotNull() & F.col(b).isNotNull()).select(
-                F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("x"), F.col(b).alias("y")
-            )
-        )
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
+    pairs = [
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("x"), F.col(b).alias("y"))
+        for i, a in enumerate(cols)
+        for b in cols[i:]
+    ]
+    rows = d.select(F.inline(F.array(*pairs))).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     key = ["col_a", "col_b"]
-    rx = average_ranks(stacked, key, "x")
-    ry = average_ranks(stacked, key, "y")
-    ranked = stacked.join(rx, key + ["x"]).join(ry, key + ["y"])
-    r = F.try_divide(
-        F.covar_samp("x_rank", "y_rank"), F.stddev_samp("x_rank") * F.stddev_samp("y_rank")
-    )
-    return ranked.groupBy(*key).agg(r.alias("correlation")).select(
-        *key, F.when(F.isnan("correlation"), None).otherwise(F.col("correlation")).alias("correlation")
+    joint = rows.groupBy(*key, "x", "y").agg(F.count(F.lit(1)).alias("m"))
+    ranked = spread_join(joint, average_ranks(rows, key, "x"), [*key, "x"], ["y"])
+    ranked = spread_join(ranked, average_ranks(rows, key, "y"), [*key, "y"], ["x"])
+
+    def total(a: str, b: str):
+        return F.sum(F.col("m") * F.col(a) * F.col(b))
+
+    r = F.try_divide(total("x_rank", "y_rank"), F.sqrt(total("x_rank", "x_rank")) * F.sqrt(total("y_rank", "y_rank")))
+    both_orders = F.array_distinct(F.array(F.struct("col_a", "col_b"), F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"))))
+    return (
+        ranked.groupBy(*key)
+        .agg(r.alias("correlation"))
+        .select(F.explode(both_orders).alias("pair"), "correlation")
+        .select("pair.*", "correlation")
     )
 
 

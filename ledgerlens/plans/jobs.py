@@ -86,7 +86,9 @@ def _replay(spark: SparkSession, base: str, run_once, windows: bool = True) -> T
     root = scratch_path(spark, "replay")
     source = TopicSource(path=os.path.join(root, "landing"), control=os.path.join(root, "control"))
     chunk = F.floor(F.unix_seconds("broker_ts") / (ARRIVAL_CHUNK_HOURS * 3600))
-    staged = raw.withColumn("chunk", chunk)
+    by_arrival = os.path.join(root, "by_arrival")
+    raw.withColumn("chunk", chunk).write.partitionBy("chunk").parquet(by_arrival)
+    staged = spark.read.parquet(by_arrival)  # each chunk is a folder of its own
     spark.createDataFrame([], raw.schema).write.mode("append").parquet(source.path)
     chunks = sorted(r[0] for r in staged.select("chunk").distinct().collect())
     for c in chunks:

@@ -25,8 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or the directory already set on the
-    context).  Only when neither is set - a local session, as in tests - a
-    fresh folder is created and registered, so ``DataFrame.checkpoint`` works.
+    context).  Where neither is set, a local session gets a fresh folder; on a
+    cluster, whose machines share no temporary folder, that is an error.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -34,6 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()

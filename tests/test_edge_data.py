@@ -12,8 +12,10 @@ from ledgerlens.operators import models as MD
 from ledgerlens.operators import selection as SE
 from ledgerlens.operators import validation as V
 from ledgerlens.operators.inference import welch_test
+from ledgerlens.operators.profiling import spearman_matrix
 from ledgerlens.operators.quantiles import grouped_quantiles
 from ledgerlens.operators.ranking import global_rank
+from ledgerlens.operators.skew import spread_join
 from ledgerlens.plans import payments as P
 from ledgerlens.sources.messages import event_time, whole_number
 from ledgerlens.sources.tables import PAYMENT_MESSAGES, read_csv
@@ -140,3 +142,16 @@ def test_alerts_as_topic_messages(spark):
     alert = spark.createDataFrame([("c1", {"n": "6"})], "customer_id string, metadata map<string,string>")
     row = message_rows(alert, "customer_id").first()
     assert row.key == "c1" and json.loads(row.value) == {"customer_id": "c1", "metadata": {"n": "6"}}
+
+
+def test_spread_join_equals_a_plain_join(spark):
+    many = spark.createDataFrame([(i % 3 if i % 7 else None, i) for i in range(500)], "k int, v int")
+    few = spark.createDataFrame([(0, "a"), (1, "b"), (9, "c")], "k int, w string")
+    assert sorted(spread_join(many, few, ["k"], ["v"]).collect()) == sorted(many.join(few, "k").collect())
+
+
+def test_rank_correlation_of_ties_and_constants(spark):
+    df = spark.createDataFrame([(1, 10.0, 5), (1, 20.0, 5), (2, 30.0, 5), (3, None, 5)], "a int, b double, c int")
+    got = {(r.col_a, r.col_b): r.correlation for r in spearman_matrix(df, ["a", "b", "c"]).collect()}
+    assert len(got) == 9 and got["a", "b"] == got["b", "a"] == pytest.approx(0.75**0.5)
+    assert got["a", "a"] == pytest.approx(1) and got["a", "c"] is None and got["c", "c"] is None
