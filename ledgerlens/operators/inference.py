@@ -8,6 +8,7 @@ aggregated rows (see :mod:`ledgerlens.functions.distributions`).
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from ledgerlens.functions.distributions import (
 from ledgerlens.operators.profiling import missing_as_null
 
 
-def weighted_proportion(df: DataFrame, pct: str, weight: str, by: list[str] = ()) -> DataFrame:
+def weighted_proportion(df: DataFrame, pct: str, weight: str, by: Sequence[str] = ()) -> DataFrame:
     """Pooled share sum(w * pct / 100) / sum(w) and n = sum(w), rows with a weight only."""
     d = df.filter(F.col(weight).isNotNull() & F.col(pct).isNotNull())
     return d.groupBy(*by).agg(
@@ -35,23 +36,27 @@ def wald_interval(p: Column, n: Column, z: float = Z_975) -> tuple[Column, Colum
     return p - half, p + half
 
 
-def pooled_shares(df: DataFrame, candidates: dict[str, str], weight: str) -> DataFrame:
-    """Each candidate's pooled share with a Wald interval (not clipped)."""
+def pooled_shares(df: DataFrame, candidates: dict[str, str], weight: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each candidate's pooled share with a Wald interval (not clipped), for every group of ``by``."""
     parts = None
     for name, col in candidates.items():
-        part = weighted_proportion(df, col, weight).select(F.lit(name).alias("candidate"), "n", "share")
+        part = weighted_proportion(df, col, weight, by).select(*by, F.lit(name).alias("candidate"), "n", "share")
         parts = part if parts is None else parts.unionByName(part)
     lo, hi = wald_interval(F.col("share"), F.col("n"))
-    return parts.select("candidate", "n", "share", lo.alias("ci_low"), hi.alias("ci_high"))
+    return parts.select(*by, "candidate", "n", "share", lo.alias("ci_low"), hi.alias("ci_high"))
 
 
-def spread_test(pooled: DataFrame, alpha: float = 0.05, z: float = Z_975) -> DataFrame:
-    """Lead d = 2p - 1 of a two-option race: interval, z statistic and two-sided p-value."""
+def spread_test(pooled: DataFrame, alpha: float = 0.05, z: float = Z_975, by: Sequence[str] = ()) -> DataFrame:
+    """Lead d = 2p - 1 of a two-option race: interval, z statistic and two-sided p-value.
+
+    ``pooled`` has a row per race; ``by`` names the columns that tell races apart.
+    """
     p, n = F.col("share"), F.col("n")
     se = 2 * F.sqrt(p * (1 - p) / n)
     d = 2 * p - 1
     z_stat = d / se
     return pooled.select(
+        *by,
         d.alias("spread"),
         se.alias("se"),
         (d - z * se).alias("ci_low"),
@@ -62,15 +67,15 @@ def spread_test(pooled: DataFrame, alpha: float = 0.05, z: float = Z_975) -> Dat
     )
 
 
-def welch_test(df: DataFrame, arm: str, a: str, b: str, metrics: list[str]) -> DataFrame:
-    """Unequal-variance t test of arm ``a`` against arm ``b`` for each metric.
+def welch_test(df: DataFrame, arm: str, a: str, b: str, metrics: list[str], by: Sequence[str] = ()) -> DataFrame:
+    """Unequal-variance t test of arm ``a`` against arm ``b`` for each metric and group of ``by``.
 
     Moments per (metric, arm) come from one grouped aggregate over the
     unpivoted table; evidence is strong below 0.05, moderate below 0.1.
     """
-    d = missing_as_null(df.filter(F.col(arm).isin(a, b)).select(arm, *metrics), metrics)
-    long = d.unpivot([arm], metrics, "metric", "value").filter(F.col("value").isNotNull())
-    m = long.groupBy("metric").agg(
+    d = missing_as_null(df.filter(F.col(arm).isin(a, b)).select(*by, arm, *metrics), metrics)
+    long = d.unpivot([*by, arm], metrics, "metric", "value").filter(F.col("value").isNotNull())
+    m = long.groupBy(*by, "metric").agg(
         *[
             agg(F.when(F.col(arm) == lbl, F.col("value"))).alias(f"{name}_{tag}")
             for lbl, tag in ((a, "a"), (b, "b"))
@@ -84,7 +89,7 @@ def welch_test(df: DataFrame, arm: str, a: str, b: str, metrics: list[str]) -> D
         F.pow(va + vb, 2),
         F.try_divide(F.pow(va, 2), F.col("n_a") - 1) + F.try_divide(F.pow(vb, 2), F.col("n_b") - 1),
     )
-    out = m.select("metric", "mean_a", "mean_b", t.alias("t"), dof.alias("df"))
+    out = m.select(*by, "metric", "mean_a", "mean_b", t.alias("t"), dof.alias("df"))
     # a metric without variance in both arms has no test
     out = out.withColumn("p_value", F.when(F.col("df").isNotNull(), student_t_two_sided_p(F.col("t"), F.col("df"))))
     return out.withColumn(
@@ -93,18 +98,18 @@ def welch_test(df: DataFrame, arm: str, a: str, b: str, metrics: list[str]) -> D
     )
 
 
-def normal_fit(df: DataFrame, col: str, points: int = 100) -> DataFrame:
-    """Mean and population deviation, and the fitted density on an even grid from min to max."""
-    x = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
-    stats = x.agg(
+def normal_fit(df: DataFrame, col: str, points: int = 100, by: Sequence[str] = ()) -> DataFrame:
+    """Mean and population deviation, and the fitted density on an even grid from min to max, per group of ``by``."""
+    x = df.select(*by, F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
+    stats = x.groupBy(*by).agg(
         F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd"), F.min("x").alias("lo"), F.max("x").alias("hi")
     )
     grid = stats.select(
-        "mean", "sd", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
+        *by, "mean", "sd", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
     ).withColumn("x", F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("point") / (points - 1))
-    z = (F.col("x") - F.col("mean")) / F.col("sd")
-    dens = F.exp(-z * z / 2) / (F.col("sd") * math.sqrt(2 * math.pi))
-    return grid.select(F.col("point").cast("int"), "x", dens.alias("density"), "mean", "sd")
+    z = F.try_divide(F.col("x") - F.col("mean"), "sd")  # equal values have no density
+    dens = F.try_divide(F.exp(-z * z / 2), F.col("sd") * math.sqrt(2 * math.pi))
+    return grid.select(*by, F.col("point").cast("int"), "x", dens.alias("density"), "mean", "sd")
 
 
 def entity_totals(df: DataFrame, entity: str, value: str) -> DataFrame:

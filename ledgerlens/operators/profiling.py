@@ -104,24 +104,30 @@ def group_summary(df: DataFrame, by: list[str], cols: list[str]) -> DataFrame:
     )
 
 
-def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
-    """Equal-width bins over [min, max]; the last bin includes the maximum; empty bins kept."""
-    x = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
+def histogram(df: DataFrame, col: str, bins: int = 20, by: str | None = None) -> DataFrame:
+    """Equal-width bins over [min, max]; the last bin includes the maximum; empty bins kept.
+
+    With ``by``, every group is counted in the same bins, so groups compare.
+    """
+    keys = [by] if by else []
+    x = df.select(*keys, F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
     lo, hi = x.agg(F.min("x"), F.max("x")).first()
+    at = F.col("bin")
     if lo is None:
-        return df.sparkSession.createDataFrame([], "bin int, lower double, upper double, count long")
+        edge = F.lit(0.0)
+        return x.select(*keys, F.lit(0).alias("bin"), edge.alias("lower"), edge.alias("upper"), F.lit(0).cast("long").alias("count"))
     width = (hi - lo) / bins
     idx = F.floor((F.col("x") - lo) / width) if width > 0 else F.lit(0)
-    counts = x.groupBy(F.least(idx.cast("int"), F.lit(bins - 1)).alias("bin")).agg(
+    counts = x.groupBy(*keys, F.least(idx.cast("int"), F.lit(bins - 1)).alias("bin")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    edges = df.sparkSession.range(bins).select(
-        F.col("id").cast("int").alias("bin"),
-        (F.lit(lo) + F.col("id") * width).alias("lower"),
-        (F.lit(lo) + (F.col("id") + 1) * width).alias("upper"),
-    )
-    return edges.join(counts, "bin", "left").select(
-        "bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("long").alias("count")
+    filled = counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
+    return filled.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
+        *keys,
+        "bin",
+        (F.lit(lo) + at * width).alias("lower"),
+        (F.lit(lo) + (at + 1) * width).alias("upper"),
+        F.coalesce(F.try_element_at("counts", at), F.lit(0)).cast("long").alias("count"),
     )
 
 

@@ -11,8 +11,8 @@ from ledgerlens.operators import features as FE
 from ledgerlens.operators import models as MD
 from ledgerlens.operators import selection as SE
 from ledgerlens.operators import validation as V
-from ledgerlens.operators.inference import welch_test
-from ledgerlens.operators.profiling import spearman_matrix
+from ledgerlens.operators.inference import normal_fit, pooled_shares, spread_test, welch_test
+from ledgerlens.operators.profiling import histogram, spearman_matrix
 from ledgerlens.operators.quantiles import grouped_quantiles
 from ledgerlens.operators.ranking import global_rank
 from ledgerlens.operators.skew import spread_join
@@ -155,3 +155,36 @@ def test_rank_correlation_of_ties_and_constants(spark):
     got = {(r.col_a, r.col_b): r.correlation for r in spearman_matrix(df, ["a", "b", "c"]).collect()}
     assert len(got) == 9 and got["a", "b"] == got["b", "a"] == pytest.approx(0.75**0.5)
     assert got["a", "a"] == pytest.approx(1) and got["a", "c"] is None and got["c", "c"] is None
+
+
+@pytest.fixture
+def arms(spark):
+    """Two groups of five values an arm, one value alone and a group without a key."""
+    rows = [(g, arm, float(i * (2 if arm == "a" else 3) + shift), 10.0) for g, shift in (("u", 0), ("v", 7)) for arm in "ab" for i in range(5)]
+    return spark.createDataFrame(rows + [("w", "a", 1.0, 10.0), (None, "a", 19.0, 10.0)], "g string, arm string, x double, w double")
+
+
+def test_grouped_tests_equal_those_of_each_group(arms):
+    grouped = {r.g: r for r in welch_test(arms, "arm", "a", "b", ["x"], by=["g"]).collect()}
+    for g in ("u", "v"):
+        alone = welch_test(arms.where(F.col("g") == g), "arm", "a", "b", ["x"]).first()
+        assert tuple(grouped[g])[1:] == tuple(alone)
+    assert grouped["w"].p_value is None
+
+
+def test_grouped_shares_and_fits(arms):
+    shares = pooled_shares(arms, {"x": "x"}, "w", by=["g"])
+    one = pooled_shares(arms.where("g = 'u'"), {"x": "x"}, "w").first()
+    assert shares.where("g = 'u'").drop("g").first() == one
+    assert {r.g for r in spread_test(shares, by=["g"]).collect()} == {"u", "v", "w", None}
+    fits = normal_fit(arms, "x", 5, by=["g"])
+    own = normal_fit(arms.where("g = 'v'"), "x", 5)
+    assert sorted(fits.where("g = 'v'").drop("g").collect()) == sorted(own.collect())
+    assert fits.where("g = 'w' and density is not null").count() == 0
+
+
+def test_grouped_histogram_shares_its_bins(arms):
+    rows = histogram(arms, "x", 4, by="g").collect()
+    assert len(rows) == 16 and len({(r.bin, r.lower, r.upper) for r in rows}) == 4
+    assert {g: sum(r["count"] for r in rows if r.g == g) for g in ("u", "v", "w", None)} == {"u": 10, "v": 10, "w": 1, None: 1}
+    assert histogram(arms.limit(0), "x", 4, by="g").columns == ["g", "bin", "lower", "upper", "count"]
