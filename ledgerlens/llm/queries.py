@@ -103,7 +103,8 @@ def document_credentials(spark: SparkSession, base: str) -> DataFrame:
 
 def written_quality(spark: SparkSession, base: str) -> DataFrame:
     """Counts of signs, repeats and tokens in every document, and whether it is kept."""
-    judged = judge_texts(read_table(spark, base, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    # The usual fence for outliers: at three interquartile ranges most junk would pass.
+    judged = judge_texts(read_table(spark, base, "documents"), tokenizer_path("piece_bpe_32k.model"), width=1.5)
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *(c for c in judged.columns if c not in first))
 
