@@ -4,7 +4,8 @@ Values that the patterns find are labelled examples.  A prefix tree of their
 character classes is folded into a probabilistic automaton by merging states
 whose continuations do not differ significantly (ALERGIA).  A second automaton
 is learned from ordinary strings of the same length.  Any other long string
-with a digit that the first finds clearly more likely is reported as well.
+with a letter that the first finds clearly more likely is reported as well, also
+where it is joined to what a pattern matches.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SIGNS = "+/_=-"  # may join a credential to its neighbour
 DIGIT = re.compile(r"[0-9]")
 LETTER = re.compile(r"[A-Za-z]")
 
@@ -142,6 +144,18 @@ def other_strings(text: str, found: list[tuple]) -> list[tuple[int, int, str]]:
     return others
 
 
+def unmatched_strings(text: str, found: list[tuple]) -> list[tuple[int, int, str]]:
+    """Long strings of credential characters between the matches, without a sign that joins them to one."""
+    strings, done = [], 0
+    for start, end in [*sorted((start, end) for start, end, *_ in found), (len(text) + 1, len(text) + 1)]:
+        if start > done:
+            first = done + (0 < done < len(text) and text[done] in SIGNS)
+            last = start - (start <= len(text) and text[start - 1] in SIGNS)
+            strings += [(*m.span(), m[0]) for m in CANDIDATE.finditer(text, first, last)]
+        done = max(done, end)
+    return strings
+
+
 @dataclass
 class CredentialModel:
     credential: FormatAutomaton
@@ -159,8 +173,8 @@ class CredentialModel:
             return []
         found = pattern_spans(text)
         spans = [(start, KINDS.index(kind), end) for start, end, kind, _ in found]
-        for start, end, string in other_strings(text, found):
-            if DIGIT.search(string) and LETTER.search(string) and self.looks_secret(string):
+        for start, end, string in unmatched_strings(text, found):
+            if LETTER.search(string) and self.looks_secret(string):
                 spans.append((start, KINDS.index("format"), end))
         return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
 
