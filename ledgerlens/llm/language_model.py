@@ -1,16 +1,17 @@
 """Scoring text with a word model kept as a weighted backoff automaton.
 
-States are words that training text continues in some way, and a root.  An arc
-from a state carries the smoothed probability of a word pair.  Where a state
-has no arc for the next word, its failure arc leads to the root at a price,
-and the root knows every word.  One pass over a text follows the arcs and adds
+States are word pairs and words that training text continues in some way, and a
+root.  An arc from a state carries the smoothed probability of the next word.
+Where a state has no arc for it, its failure arc leads to a state that knows one
+word less, at a price: from a pair to its last word, from a word to the root.
+The root knows every word.  One pass over a text follows the arcs and adds
 up their log-probabilities.
 
 No machine holds the whole automaton.  Documents form blocks of bounded size.
-Each block counts its own words and word pairs; counts of the same pair meet
+Each block counts its own words, pairs and triples; counts of the same one meet
 in one bucket, which sums them over all blocks and sends the totals back.  A
 block thus gets just the part of the automaton that its texts can reach.  A
-pair counts once a block before anything is shuffled, so frequent words do not
+pair or triple counts once a block before anything is shuffled, so frequent words do not
 pile up.
 """
 
@@ -28,7 +29,7 @@ from ledgerlens.llm.components import stored
 from ledgerlens.llm.words import Numbering, split_words, type_of
 
 END = b"\n"  # no word has white space, so this is free to close every text
-WORD, PAIR = 1, 2
+WORD, PAIR, TRIPLE = 1, 2, 3
 
 
 @dataclass
@@ -40,6 +41,9 @@ class Block:
     words: np.ndarray  # sorted hashes of the distinct tokens
     pairs: np.ndarray  # sorted hashes of the distinct pairs
     pair_of: np.ndarray  # for each token, its pair with the token before
+    inner: np.ndarray  # whether a token has another before it in its text
+    triples: np.ndarray  # sorted hashes of the distinct triples
+    triple_of: np.ndarray  # for each inner token, its triple with the pair before
 
     @classmethod
     def of(cls, texts: pa.ChunkedArray) -> Block:
@@ -59,11 +63,21 @@ class Block:
         before = np.concatenate([[end], tokens[:-1]])  # every text starts where one ended
         codes, pair_of = np.unique(before * len(hashes) + tokens, return_inverse=True)
         first, second = np.divmod(codes, len(hashes))
-        keys = mixed(hashes[first] * np.uint64(3) + mixed(hashes[second]))
-        order = np.argsort(keys)
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        return cls(tokens, np.cumsum([len(p) for p in parts]) - 1, hashes, keys[order], place[pair_of])
+        pairs, pair_of = in_order(mixed(hashes[first] * np.uint64(3) + mixed(hashes[second])), pair_of)
+        inner = before != end
+        codes, triple_of = np.unique(np.roll(pair_of, 1)[inner] * len(hashes) + tokens[inner], return_inverse=True)
+        first, second = np.divmod(codes, len(hashes))
+        triples, triple_of = in_order(mixed(pairs[first] * np.uint64(3) + mixed(hashes[second])), triple_of)
+        ends = np.cumsum([len(p) for p in parts]) - 1
+        return cls(tokens, ends, hashes, pairs, pair_of, inner, triples, triple_of)
+
+
+def in_order(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted ``keys``, and where what ``places`` pointed to is now."""
+    order = np.argsort(keys)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return keys[order], place[places]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -95,13 +109,14 @@ def bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
 class BackoffAutomaton:
     """The part of the model that a block can reach.
 
-    ``word_counts`` and ``pair_counts`` are training counts, ``total`` and
-    ``distinct`` those of all training tokens.  ``strength`` is how many
-    observations the root's opinion is worth in every other state.
+    ``word_counts``, ``pair_counts`` and ``triple_counts`` are training counts,
+    ``total`` and ``distinct`` those of all training tokens.  ``strength`` is how
+    many observations the opinion behind a state's failure arc is worth.
     """
 
     word_counts: np.ndarray
     pair_counts: np.ndarray
+    triple_counts: np.ndarray
     total: int
     distinct: int
     strength: float
@@ -110,19 +125,22 @@ class BackoffAutomaton:
         """Probability of each word at the root; unseen words share half an observation."""
         return (self.word_counts + 0.5) / (self.total + 0.5 * (self.distinct + 1))
 
-    def walk(self, tokens: np.ndarray, pair_of: np.ndarray) -> np.ndarray:
+    def smoothed(self, arcs: np.ndarray, left: np.ndarray, behind: np.ndarray) -> np.ndarray:
+        """Probabilities from states left ``left`` times; without an arc, the price of failure times ``behind``."""
+        return (arcs + self.strength * behind) / (left + self.strength)
+
+    def walk(self, block: Block) -> np.ndarray:
         """Log10 probability of each token on one pass from left to right.
 
-        The state before a token is the token before it, so all arcs of the
-        pass can be looked up at once.
+        The state before a token is the pair before it, or the end token where
+        a text starts, so all arcs of the pass can be looked up at once.
         """
-        state = np.roll(tokens, 1)
-        state[0] = tokens[-1]  # the end token, as before every text
-        left = self.word_counts[state]
-        arcs = self.pair_counts[pair_of]
-        failure = self.strength / (left + self.strength)
-        by_root = failure * self.root()[tokens]
-        return np.log10(np.where(arcs > 0, arcs / (left + self.strength) + by_root, by_root))
+        state = np.roll(block.tokens, 1)
+        state[0] = block.tokens[-1]  # the end token, as before every text
+        by_word = self.smoothed(self.pair_counts[block.pair_of], self.word_counts[state], self.root()[block.tokens])
+        left = self.pair_counts[np.roll(block.pair_of, 1)[block.inner]]
+        by_word[block.inner] = self.smoothed(self.triple_counts[block.triple_of], left, by_word[block.inner])
+        return np.log10(by_word)
 
 
 def score_texts(
@@ -155,8 +173,12 @@ def score_texts(
         block = Block.of(table["text"])
         taught = np.repeat(table["training"].to_numpy(zero_copy_only=False), np.diff(block.ends, prepend=-1))
         made = []
-        for order, keys, of in ((WORD, block.words, block.tokens), (PAIR, block.pairs, block.pair_of)):
-            counts = np.bincount(of[taught], minlength=len(keys))
+        for order, keys, seen in (
+            (WORD, block.words, block.tokens[taught]),
+            (PAIR, block.pairs, block.pair_of[taught]),
+            (TRIPLE, block.triples, block.triple_of[taught[block.inner]]),
+        ):
+            counts = np.bincount(seen, minlength=len(keys))
             edges = bucket_edges(keys, buckets)
             for bucket, (a, b) in enumerate(zip(edges, edges[1:])):
                 if b > a:
@@ -202,15 +224,14 @@ def score_texts(
         block = Block.of(texts["text"])
         ordered = sums.sort_by([("gram", "ascending"), ("bucket", "ascending")])
         counts = np.concatenate(from_planes(ordered["sums"])).astype(np.int64)
-        automaton = BackoffAutomaton(
-            counts[: len(block.words)], counts[len(block.words) :], train_tokens, distinct, strength
-        )
+        by_order = np.split(counts, np.cumsum([len(block.words), len(block.pairs)]))
+        automaton = BackoffAutomaton(*by_order, train_tokens, distinct, strength)
         starts = np.concatenate([[0], block.ends[:-1] + 1])
         by_token = {
             "n_tokens": np.ones(len(block.tokens), np.int64),
             "n_known": (automaton.word_counts > 0)[block.tokens].astype(np.int64),
             "base_score": np.log10(automaton.root())[block.tokens],
-            "score": automaton.walk(block.tokens, block.pair_of),
+            "score": automaton.walk(block),
         }
         sums_of = {name: pa.array(np.add.reduceat(values, starts)) for name, values in by_token.items()}
         return pa.Table.from_arrays([texts[id_column], texts["training"], *sums_of.values()], names=[id_column, "training", *sums_of])

@@ -15,16 +15,20 @@ def slow(texts, strength):
     train = [s for i, s in enumerate(streams) if i % 2 == 0]
     words = Counter(w for s in train for w in s)
     pairs = Counter(p for s in train for p in zip([None, *s], s))
+    triples = Counter(t for s in train for t in zip([None, *s], s, s[1:]))
     total, distinct = words.total(), len(words)
     out = {}
     for i, stream in enumerate(streams):
         base = score = 0.0
-        state = None
-        for w in stream:
+        older, state = None, None
+        for i_word, w in enumerate(stream):
             root = (words[w] + 0.5) / (total + 0.5 * (distinct + 1))
             base += math.log10(root)
-            score += math.log10((pairs[state, w] + strength * root) / (words[state] + strength))
-            state = w
+            p = (pairs[state, w] + strength * root) / (words[state] + strength)
+            if i_word:
+                p = (triples[older, state, w] + strength * p) / (pairs[older, state] + strength)
+            score += math.log10(p)
+            older, state = state, w
         out[i] = (len(stream), sum(words[w] > 0 for w in stream), total, base, score)
     return out
 
@@ -45,6 +49,12 @@ def test_known_order_scores_above_words_alone(spark):
     assert last.score > last.base_score
 
 
+def test_two_words_of_context_count(spark):
+    docs = documents(spark, ["a x b", "c x d"] * 20 + ["a x b", "a x d"])
+    seen, unseen = score_texts(docs, F.col("doc_id") < 40).where("doc_id >= 40").orderBy("doc_id").collect()
+    assert seen.score > unseen.score + 0.01
+
+
 def test_no_training_rows_and_no_rows(spark):
     row = score_texts(documents(spark, ["a b"]), F.lit(None).cast("boolean")).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
