@@ -16,6 +16,8 @@ from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality_classifier import fit_quality_model, quality_scores
 from ledgerlens.llm.text_rules import judge_texts
+from ledgerlens.llm.vector_blocks import integer_vectors
+from ledgerlens.llm.vector_search import nearest_by_product
 from ledgerlens.session import scratch_path
 from ledgerlens.sources.tables import read_table
 
@@ -134,3 +136,10 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest embeddings, by inner product, of every one whose id is divisible by 100."""
+    rows = integer_vectors(read_table(spark, base, "embeddings"), "vec_id", "embedding", 1024)
+    found = nearest_by_product(rows.where("id % 100 = 0"), rows, 10)
+    return found.withColumnRenamed("id", "vec_id")
