@@ -25,10 +25,12 @@ from ledgerlens.operators import selection as SE
 from ledgerlens.operators import standings as ST
 from ledgerlens.operators.imputation import impute_multilabel
 from ledgerlens.operators.profiling import missing_as_null
+from ledgerlens.operators.recommend import fit_rating_factors, predicted_ratings, recommend_items
 from ledgerlens.plans.matches import draw_table, matches_table
 from ledgerlens.plans.patients import patients_table
 from ledgerlens.plans.rentals import rentals_table
-from ledgerlens.session import checkpoint_root, scratch_path
+from ledgerlens.session import checkpoint_root
+from ledgerlens.sources.sinks import write_table
 from ledgerlens.sources.tables import read_table
 
 PARALLEL_FITS = 8
@@ -39,15 +41,9 @@ def _parallel(fn, items):
         return list(pool.map(fn, items))
 
 
-def _write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def _stratified_folds(spark: SparkSession, df: DataFrame) -> DataFrame:
     """(id, fold) as a table of known size, so that joining it leaves the partitioning of the larger side."""
-    return _write_table(spark, FE.stratified_folds(df.select("id", "label"), "id", "label", 5, 42).select("id", "fold"), "folds")
+    return write_table(spark, FE.stratified_folds(df.select("id", "label"), "id", "label", 5, 42).select("id", "fold"), "folds")
 
 
 def _impute_means(train: DataFrame, df: DataFrame, cols: list[str]) -> DataFrame:
@@ -173,7 +169,7 @@ def rental_regression_comparison(spark: SparkSession, base: str) -> DataFrame:
     ranked = res.withColumn(
         "rank", F.dense_rank().over(Window.partitionBy("feature_set").orderBy(F.desc("r2"))).cast("int")
     )
-    return _write_table(spark, ranked, "rental_regression_comparison")
+    return write_table(spark, ranked, "rental_regression_comparison")
 
 
 # ---------------------------------------------------------------------------
@@ -289,7 +285,7 @@ def survival_classifier_comparison(spark: SparkSession, base: str) -> DataFrame:
         out, "model string, feature_set string, accuracy double, precision double, recall double, f1 double, "
         "cv_accuracy double, best boolean",
     )
-    return _write_table(spark, res, "survival_classifier_comparison")
+    return write_table(spark, res, "survival_classifier_comparison")
 
 
 def cross_validate_classifiers(spark: SparkSession, base: str) -> DataFrame:
@@ -341,7 +337,7 @@ def _train_outcome_network(spark: SparkSession, train: DataFrame, epochs: int =
     # the first value is the loss before any update
     losses = list(enumerate(summary.objectiveHistory[1:], start=1))
     history = spark.createDataFrame([(int(e), float(v)) for e, v in losses], "epoch int, loss double")
-    history = _write_table(spark, history, "match_outcome_loss")
+    history = write_table(spark, history, "match_outcome_loss")
 
     def predict(df: DataFrame) -> DataFrame:
         scored = model.transform(MD.assemble(scale(df), DIF))
@@ -388,7 +384,7 @@ def match_outcome_forecast(spark: SparkSession, base: str) -> DataFrame:
         feats.filter(F.col("source").isNull()).select("group_name", "home_team", "away_team", F.lit(2).alias("status"))
     )
     table = ST.group_standings(draw, results)
-    return _write_table(spark, table, "match_outcome_forecast")
+    return write_table(spark, table, "match_outcome_forecast")
 
 
 # ---------------------------------------------------------------------------
@@ -402,13 +398,19 @@ KERNEL_GRID = [(c, k) for c in (0.1, 1.0, 10.0) for k in ("linear", "rbf")]
 RIDGE_GRID = [0.1, 1.0, 10.0]
 
 
-def _rating_examples(spark: SparkSession, base: str):
-    ratings = RT.dedup_ratings(read_table(spark, base, "ratings"))
-    edges = RT.clean_trust_edges(read_table(spark, base, "trust_edges"))
-    ex = ratings.withColumn("id", F.concat_ws(":", "user_id", "item_id"))
-    feats = RT.rating_features(ex.select("id", "user_id", "item_id"), ratings, edges)
-    d = ex.join(feats, "id").withColumn("label", F.col("label").cast("double"))
-    return d, ratings, edges
+def _rating_split(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Training and held-out ratings (id, user_id, item_id, label), and the trust edges."""
+    checkpoint_root(spark)
+    ratings = RT.dedup_ratings(read_table(spark, base, "ratings")).withColumn("id", F.concat_ws(":", "user_id", "item_id"))
+    ratings = ratings.join(FE.random_split(ratings.select("id"), "id", 0.2, 42), "id").checkpoint(eager=True)
+    train, held_out = (ratings.filter(F.col("split") == part).drop("split") for part in ("train", "test"))
+    return train, held_out, RT.clean_trust_edges(read_table(spark, base, "trust_edges"))
+
+
+def _rating_examples(examples: DataFrame, known: DataFrame, edges: DataFrame) -> DataFrame:
+    """``examples`` with features from the ``known`` ratings other than the example's own."""
+    features = RT.rating_features(examples, known, edges, leave_out=True)
+    return examples.join(features, "id").checkpoint(eager=True)
 
 
 def _scale_ratings(train: DataFrame, df: DataFrame) -> DataFrame:
@@ -459,12 +461,11 @@ def _mse(scored: DataFrame) -> float:
 
 @dataclass
 class RatingSearch:
-    """Cross-validated error of every candidate, and the examples they were tried on."""
+    """Cross-validated error of every candidate, and the ratings and trust edges behind it."""
 
     errors: dict[tuple, float]
     train: DataFrame
     holdout: DataFrame
-    ratings: DataFrame
     edges: DataFrame
 
     def best(self, model: str | None = None) -> tuple:
@@ -478,17 +479,19 @@ RATING_CANDIDATES = (
 )
 
 
-def _search_rating_models(spark: SparkSession, base: str, folds: int = 5) -> RatingSearch:
-    """Try all candidates on ``folds`` folds of the training examples; a fifth of all examples is held out."""
-    checkpoint_root(spark)
-    d, ratings, edges = _rating_examples(spark, base)
-    split = FE.random_split(d.select("id"), "id", 0.2, 42)
-    d = d.join(split, "id").checkpoint(eager=True)
-    train_raw, hold_raw = d.filter(F.col("split") == "train"), d.filter(F.col("split") == "test")
-    train = FE.kfold_assign(_scale_ratings(train_raw, train_raw), "id", folds, 42).checkpoint(eager=True)
+def _search_rating_models(spark: SparkSession, base: str, folds: int = 5, candidates: list[tuple] = RATING_CANDIDATES) -> RatingSearch:
+    """Try the candidates on ``folds`` folds of the training ratings; a fifth of all ratings is held out.
+
+    Features of a fold are taken from the other folds, so no label is ever among
+    the features of its own example or of one that is fitted to predict it.
+    """
+    train, holdout, edges = _rating_split(spark, base)
+    dealt = FE.kfold_assign(train, "id", folds, 42).checkpoint(eager=True)
 
     def fold(k: int):
-        return train.filter(F.col("fold") != k).checkpoint(eager=True), train.filter(F.col("fold") == k).checkpoint(eager=True)
+        known = dealt.filter(F.col("fold") != k)
+        tr, te = (_rating_examples(part, known, edges) for part in (known, dealt.filter(F.col("fold") == k)))
+        return _scale_ratings(tr, tr).checkpoint(eager=True), _scale_ratings(tr, te).checkpoint(eager=True)
 
     parts = _parallel(fold, range(folds))
 
@@ -497,7 +500,7 @@ def _search_rating_models(spark: SparkSession, base: str, folds: int = 5) -> Rat
         # 50-tree candidate is the first 50 trees of the 100-tree one: one fit
         # scores both through the held-out error after each tree
         tr, te = parts[k]
-        trees = [t for t, r, d in BOOST_GRID if (r, d) == (rate, depth)]
+        trees = [t for t, r, d in settings["boosting"] if (r, d) == (rate, depth)]
         est = GBTRegressor(labelCol="label", maxIter=max(trees), stepSize=rate, maxDepth=depth, seed=42)
         curve = est.fit(MD.assemble(tr, RATING_FEATURES)).evaluateEachIteration(MD.assemble(te, RATING_FEATURES), "squared")
         return {("boosting", (t, rate, depth)): curve[t - 1] for t in trees}
@@ -506,29 +509,35 @@ def _search_rating_models(spark: SparkSession, base: str, folds: int = 5) -> Rat
         """All settings of one metric from one search for the most neighbours."""
         tr, te = parts[k]
         cache = {metric: _knn_scores(tr, te, metric)}
-        own = [p for p in KNN_GRID if p[2] == metric]
+        own = [p for p in settings["knn"] if p[2] == metric]
         return {("knn", p): _mse(_candidate_predict("knn", p, tr, te, cache)) for p in own}
 
     def other(candidate: tuple, k: int) -> dict[tuple, float]:
         return {candidate: _mse(_candidate_predict(*candidate, *parts[k]))}
 
     # the longest fits first, so that none is left alone at the end
-    tasks = [(boosting, r, d) for r, d in sorted({(r, d) for _, r, d in BOOST_GRID}, key=lambda x: -x[1])]
-    tasks += [(neighbours, m) for m in sorted({m for *_, m in KNN_GRID})]
-    tasks += [(other, c) for c in RATING_CANDIDATES if c[0] not in ("boosting", "knn")]
+    settings = {name: [p for n, p in candidates if n == name] for name in ("boosting", "knn")}
+    tasks = [(boosting, r, d) for r, d in sorted({(r, d) for _, r, d in settings["boosting"]}, key=lambda x: -x[1])]
+    tasks += [(neighbours, m) for m in sorted({m for *_, m in settings["knn"]})]
+    tasks += [(other, c) for c in candidates if c[0] not in ("boosting", "knn")]
     found = _parallel(lambda task: task[0][0](*task[0][1:], task[1]), [(t, k) for t in tasks for k in range(folds)])
-    errors = {c: sum(part[c] for part in found if c in part) / folds for c in RATING_CANDIDATES}
-    return RatingSearch(errors, train_raw, hold_raw, ratings, edges)
+    errors = {c: sum(part[c] for part in found if c in part) / folds for c in candidates}
+    return RatingSearch(errors, train, holdout, edges)
+
+
+def _fitted_parts(known: DataFrame, asked: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scaled examples of the ``known`` ratings to fit on, and of the ``asked`` pairs to predict."""
+    own = _rating_examples(known, known, edges)
+    return _scale_ratings(own, own), _scale_ratings(own, _rating_examples(asked, known, edges))
 
 
 def rating_model_search(spark: SparkSession, base: str) -> DataFrame:
     """Cross-validated search over 39 candidates; the winner, refitted on all examples, predicts every requested pair."""
     search = _search_rating_models(spark, base)
     name, params = search.best()
-    hold = _scale_ratings(search.train, search.holdout)
-    rmse = _mse(_candidate_predict(name, params, _scale_ratings(search.train, search.train), hold)) ** 0.5
+    rmse = _mse(_candidate_predict(name, params, *_fitted_parts(search.train, search.holdout, search.edges))) ** 0.5
     chosen = [(name, str(params), float(search.errors[name, params]), float(rmse))]
-    _write_table(
+    write_table(
         spark,
         spark.createDataFrame(chosen, "model string, params string, cv_mse double, holdout_rmse double"),
         "rating_model_search_report",
@@ -536,19 +545,19 @@ def rating_model_search(spark: SparkSession, base: str) -> DataFrame:
 
     every = search.train.unionByName(search.holdout)
     pairs = read_table(spark, base, "rating_pairs")
-    pf = RT.rating_features(pairs, search.ratings, search.edges).withColumn("label", F.lit(None).cast("double"))
-    scored = _candidate_predict(name, params, _scale_ratings(every, every), _scale_ratings(every, pf))
+    asked = pairs.withColumn("label", F.lit(None).cast("double"))
+    scored = _candidate_predict(name, params, *_fitted_parts(every, asked, search.edges))
     mean = every.agg(F.avg("label")).first()[0]
     out = pairs.select("id").join(scored.select("id", "prediction"), "id", "left").select(
         "id", F.coalesce(F.col("prediction"), F.lit(mean)).alias("prediction")
     )
-    return _write_table(spark, out, "rating_predictions")
+    return write_table(spark, out, "rating_predictions")
 
 
 def rating_holdout_report(spark: SparkSession, base: str) -> DataFrame:
     """The best setting of each kind of rating model, with its cross-validated and hold-out errors."""
     search = _search_rating_models(spark, base)
-    full, hold = _scale_ratings(search.train, search.train), _scale_ratings(search.train, search.holdout)
+    full, hold = _fitted_parts(search.train, search.holdout, search.edges)
     winner = search.best()
 
     def report(model: str):
@@ -563,4 +572,16 @@ def rating_holdout_report(spark: SparkSession, base: str) -> DataFrame:
         rows,
         "model string, parameters string, cv_mse double, rmse double, mae double, mse double, r2 double, chosen boolean",
     )
-    return _write_table(spark, out, "rating_holdout_report")
+    return write_table(spark, out, "rating_holdout_report")
+
+
+def item_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Five items for every user that they have not rated and would probably rate highest.
+
+    Errors on a held-out fifth of the ratings are written beside the recommendations.
+    """
+    train, holdout, _ = _rating_split(spark, base)
+    errors = E.regression_metrics(predicted_ratings(fit_rating_factors(train), holdout))
+    write_table(spark, errors.select("rmse", "mae", "mse", "r2"), "item_recommendations_report")
+    every = train.unionByName(holdout)
+    return write_table(spark, recommend_items(fit_rating_factors(every), every), "item_recommendations")

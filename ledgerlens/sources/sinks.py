@@ -9,10 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import utc_instant
+from ledgerlens.session import scratch_path
 
 RUN_COLUMN = "run"
 
 
+def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of that name in shared storage, and read back."""
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_id(as_of: str | datetime) -> str:
     return utc_instant(as_of).strftime("%Y%m%dT%H%M%SZ")
 
