@@ -71,7 +71,8 @@ def welch_test(df: DataFrame, arm: str, a: str, b: str, metrics: list[str], by:
     """Unequal-variance t test of arm ``a`` against arm ``b`` for each metric and group of ``by``.
 
     Moments per (metric, arm) come from one grouped aggregate over the
-    unpivoted table; evidence is strong below 0.05, moderate below 0.1.
+    unpivoted table; evidence is strong below 0.05, moderate below 0.1.  A metric
+    keeps its row if it has values in one arm only, or too few for a test.
     """
     d = missing_as_null(df.filter(F.col(arm).isin(a, b)).select(*by, arm, *metrics), metrics)
     long = d.unpivot([*by, arm], metrics, "metric", "value").filter(F.col("value").isNotNull())
@@ -89,7 +90,7 @@ def welch_test(df: DataFrame, arm: str, a: str, b: str, metrics: list[str], by:
         F.pow(va + vb, 2),
         F.try_divide(F.pow(va, 2), F.col("n_a") - 1) + F.try_divide(F.pow(vb, 2), F.col("n_b") - 1),
     )
-    out = m.select(*by, "metric", "mean_a", "mean_b", t.alias("t"), dof.alias("df"))
+    out = m.select(*by, "metric", "n_a", "n_b", "mean_a", "mean_b", t.alias("t"), dof.alias("df"))
     # a metric without variance in both arms has no test
     out = out.withColumn("p_value", F.when(F.col("df").isNotNull(), student_t_two_sided_p(F.col("t"), F.col("df"))))
     return out.withColumn(

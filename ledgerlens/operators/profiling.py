@@ -131,27 +131,69 @@ def histogram(df: DataFrame, col: str, bins: int = 20, by: str | None = None) ->
     )
 
 
-def kde(df: DataFrame, col: str, grid: int = 200) -> DataFrame:
-    """Gaussian kernel density on an even grid from min to max; Scott's bandwidth s n^(-1/5).
+def _densities(df: DataFrame, col: str, by: list[str], points: int, at) -> DataFrame:
+    """Gaussian kernel density of each group at ``points`` places, with Scott's bandwidth s n^(-1/5).
 
-    Values are first reduced to (value, multiplicity); each distinct value then
-    contributes to every grid point through ``explode(sequence)``, and the
-    contributions are summed per point, so no join and no single-task step.
+    ``at`` gives a place from its number and the group's range ``lo`` to ``hi``.
+    Returns the keys, ``lo``, ``hi``, ``point``, ``x``, ``density`` and ``count``,
+    the group's values in the point's share of the range.  A group of equal
+    values has one point and no density.
+
+    Equal values are counted once.  Each then adds to every point of its own
+    group, and rows of a large group are dealt to many tasks.
+    """
+    group = F.struct(*[F.col(c) for c in by], F.lit(0).alias("_")).alias("g")  # equal to itself with NULLs inside
+    x = df.select(group, F.col(col).cast("double").alias("v")).filter(F.abs("v") < float("inf"))
+    groups = x.groupBy("g").agg(
+        F.count("v").alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi")
+    )
+    counts = x.groupBy("g", "v").agg(F.count(F.lit(1)).alias("m"))
+    last = F.when(F.col("hi") > F.col("lo"), points - 1).otherwise(0)
+    share = F.least(F.floor(points * (F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo"))), F.lit(points - 1))
+    every = (
+        spread_join(counts, groups, ["g"], ["v"])
+        .withColumn("share", F.when(F.col("hi") > F.col("lo"), share).otherwise(0))
+        .withColumn("point", F.explode(F.sequence(F.lit(0), last)))
+        .withColumn("x", at(F.col("point"), F.col("lo"), F.col("hi")))
+    )
+    h = F.col("s") * F.pow("n", F.lit(-0.2))
+    kernel = F.exp(-F.pow((F.col("x") - F.col("v")) / h, 2) / 2) / math.sqrt(2 * math.pi)
+    density = F.sum(F.when(F.col("hi") > F.col("lo"), F.col("m") * kernel / (F.col("n") * h)))
+    summed = every.groupBy("g", "lo", "hi", "point", "x").agg(
+        density.alias("density"), F.sum(F.when(F.col("share") == F.col("point"), F.col("m")).otherwise(0)).alias("count")
+    )
+    return summed.select(*[F.col("g")[c].alias(c) for c in by], "lo", "hi", "point", "x", "density", "count")
+
+
+def kde(df: DataFrame, col: str, grid: int = 200, by: str | None = None) -> DataFrame:
+    """Gaussian kernel density on an even grid from the least to the greatest value, of each group on its own range.
+
+    Groups whose values are all equal are left out.
     """
-    x = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
-    n, s, lo, hi = x.agg(F.count("x"), F.stddev_samp("x"), F.min("x"), F.max("x")).first()
-    if not n or s is None or s == 0:
-        return df.sparkSession.createDataFrame([], "point int, x double, density double")
-    h = s * n ** (-0.2)
-    step = (hi - lo) / (grid - 1)
-    distinct = x.groupBy("x").agg(F.count(F.lit(1)).alias("m"))
-    contrib = distinct.select(
-        "x", "m", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point")
-    ).withColumn("gx", F.lit(lo) + F.col("point") * step)
-    k = F.exp(-F.pow((F.col("gx") - F.col("x")) / h, 2) / 2) / math.sqrt(2 * math.pi)
-    return contrib.groupBy("point").agg(
-        F.first("gx").alias("x"), (F.sum(F.col("m") * k) / (n * h)).alias("density")
-    ).select(F.col("point").cast("int"), "x", "density")
+    keys = [by] if by else []
+    found = _densities(df, col, keys, grid, lambda i, lo, hi: lo + i * (hi - lo) / (grid - 1))
+    return found.filter("density is not null").select(*keys, "point", "x", "density")
+
+
+def distributions(df: DataFrame, cols: list[str], by: str, bins: int = 15) -> DataFrame:
+    """Histogram and density of each column for each group, in equal bins of the group's own range.
+
+    Empty bins are kept and the density is taken at their middle.  A group of
+    equal values has one bin without a density; NULL, NaN and infinite values
+    are left out.
+    """
+    long = df.select(by, *[F.col(c).cast("double").alias(c) for c in cols]).unpivot([by], cols, "feature", "value")
+    found = _densities(long, "value", ["feature", by], bins, lambda i, lo, hi: lo + (i + 0.5) * (hi - lo) / bins)
+    width = (F.col("hi") - F.col("lo")) / bins
+    return found.select(
+        "feature",
+        by,
+        F.col("point").alias("bin"),
+        (F.col("lo") + F.col("point") * width).alias("lower"),
+        F.when(F.col("point") == bins - 1, F.col("hi")).otherwise(F.col("lo") + (F.col("point") + 1) * width).alias("upper"),
+        "count",
+        "density",
+    )
 
 
 def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:

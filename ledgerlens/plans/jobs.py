@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import validation as V
+from ledgerlens.plans import messages
 from ledgerlens.plans.messages import baseline, decoded_transactions, fraud_alerts, raw_messages
 from ledgerlens.session import checkpoint_root, scratch_path, use_utc
 from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import PAYMENTS, read_table
 from ledgerlens.streaming import jobs as S
+from ledgerlens.streaming.publish import TOPICS, read_published, start_publishing, topic_records
 from ledgerlens.streaming.topic import TopicSource, flush_open_windows
 
 
@@ -139,6 +141,26 @@ def fraud_detection_stream(spark: SparkSession, base: str) -> DataFrame:
     return S.read_alert_feed(spark, out["alerts"])
 
 
+def publish_stream_results(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts, dead letters and commission metrics published as JSON records, each kind to its own topic.
+
+    The results are stored first and then streamed from there, so late payments
+    are part of them.  A folder takes the place of the message broker.
+    """
+    root = scratch_path(spark, "published")
+    results = {name: getattr(messages, name)(spark, base) for name in TOPICS}
+
+    def streamed(name: str) -> DataFrame:
+        stored = os.path.join(root, "results", name)
+        results[name].write.parquet(stored)
+        return topic_records(spark.readStream.schema(results[name].schema).parquet(stored), TOPICS[name])
+
+    topics = os.path.join(root, "topics")
+    streams = {name: streamed(name) for name in TOPICS}
+    S.await_all(start_publishing(spark, streams, topics, os.path.join(root, "checkpoint"), available_now=True))
+    return read_published(spark, topics, list(TOPICS))
+
+
 def alert_feed_summary(spark: SparkSession, base: str) -> DataFrame:
     """Alerts per fraud type, UTC day and merchant category, counted in the published feed.
 

@@ -8,11 +8,13 @@ arrived within its rule's watermark.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import commission as C
 from ledgerlens.operators import fraud as FR
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import validation as V
+from ledgerlens.operators.lateness import count_late
 from ledgerlens.session import use_utc
 from ledgerlens.sources import messages as M
 from ledgerlens.sources.tables import read_table
@@ -93,6 +95,29 @@ def top_commission_merchants(spark: SparkSession, base: str) -> DataFrame:
     return C.top_commission(decoded_transactions(spark, base), by="merchant_id")
 
 
+def allowed_delays() -> dict[str, int]:
+    """How many minutes late a record may be for each streamed result that has windows."""
+    names = {FR.VELOCITY: "fraud_velocity", FR.GEO: "fraud_geo", FR.AMOUNT: "fraud_amount"}
+    minutes = {"minutes": 1, "hours": 60}
+    delays = {names.get(k, k): v.split() for k, v in (FR.WATERMARKS | C.WATERMARKS).items()}
+    return {name: int(count) * minutes[unit] for name, (count, unit) in delays.items()}
+
+
+def arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Every decoded record with an event time, redelivered ones included, and when it arrived."""
+    decoded = M.decode_payment_messages(raw_messages(spark, base), keep=("broker_ts",))
+    return decoded.filter(F.col("timestamp").isNotNull())
+
+
+ARRIVAL_ORDER = ["broker_ts", "kafka_partition", "kafka_offset"]
+
+
+def stream_lateness_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How many records each streamed result would drop as late, and how many even if no record were future-dated."""
+    records = arrivals(spark, base).select("timestamp", *ARRIVAL_ORDER)
+    return count_late(records, ARRIVAL_ORDER, allowed_delays())
+
+
 # ---------------------------------------------------------------------------
 # Equivalent DuckDB SQL
 

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from ledgerlens.operators import evaluation as E
 from ledgerlens.operators import features as FE
 from ledgerlens.operators import profiling as PR
+from ledgerlens.sources.csv import read_csv
 from ledgerlens.sources.tables import read_table
 
 CATEGORICAL = [
@@ -19,6 +20,19 @@ ONE_HOT = ["urban_rural", "insurance_type", "cancer_type", "smoking_history", "a
 SPEARMAN = ["weight", "tumor_size", "radiation_sessions", "label"]
 
 
+# The columns of the study's CSV file, after its row numbers.
+STUDY_COLUMNS = """id long, birth_date string, diagnosis_date string, surgery_date string, weight double, height string,
+    tumor_size double, radiation_sessions int, symptoms string, chemotherapy_drugs string, urban_rural string,
+    occupation string, insurance_type string, family_history string, cancer_type string, stage_at_diagnosis string,
+    immunotherapy string, targeted_therapy string, recurrence_status string, smoking_history string,
+    alcohol_use string, label int"""
+
+
+def load_patients_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The patient study from its CSV file or folder, without the column of row numbers."""
+    return read_csv(spark, path, f"row_number long, {STUDY_COLUMNS}").drop("row_number")
+
+
 def patients_table(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "patients")
 
@@ -72,6 +86,14 @@ def patient_features(spark: SparkSession, base: str) -> DataFrame:
     return FE.patient_features(patients_table(spark, base))
 
 
+def patient_distributions(spark: SparkSession, base: str) -> DataFrame:
+    """Histogram and density of age, body-mass index and tumour size for surviving and deceased patients."""
+    patients = patients_table(spark, base)
+    derived = FE.patient_features(patients).select("id", "age_at_diagnosis", "bmi")
+    measured = patients.select("id", "label", "tumor_size").join(derived, "id")
+    return PR.distributions(measured, ["age_at_diagnosis", "bmi", "tumor_size"], "label")
+
+
 def column_roles(spark: SparkSession, base: str) -> DataFrame:
     return FE.column_roles(
         patients_table(spark, base), multi=("chemotherapy_drugs",), exclude=("id", "label")

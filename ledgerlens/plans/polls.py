@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import inference as I
 from ledgerlens.operators import profiling as PR
 from ledgerlens.operators import smoothing as SM
+from ledgerlens.operators.features import recode
 from ledgerlens.sources.tables import read_table
 
 CANDIDATES = {"cand_a": "cand_a_pct", "cand_b": "cand_b_pct"}
@@ -47,7 +48,15 @@ def drop_missing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trial_welch_test(spark: SparkSession, base: str) -> DataFrame:
-    return I.welch_test(trial_table(spark, base), "trx", "Drug", "Placebo", TRIAL_METRICS)
+    return I.welch_test(trial_table(spark, base), "trx", "Drug", "Placebo", TRIAL_METRICS).drop("n_a", "n_b")
+
+
+def trial_effects_by_week(spark: SparkSession, base: str) -> DataFrame:
+    """Drug against Placebo in each week, so that no subject counts twice; no evidence where no test is possible."""
+    effects = recode(F.col("adverse_effects"), {"Yes": 1, "No": 0})
+    subjects = trial_table(spark, base).withColumn("adverse_effects", effects)
+    tests = I.welch_test(subjects, "trx", "Drug", "Placebo", ["wbc", "rbc", "num_effects", "adverse_effects"], by=["week"])
+    return tests.withColumn("evidence", F.when(F.col("p_value").isNotNull(), F.col("evidence")))
 
 
 def group_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -88,5 +97,23 @@ WITH l AS (
 )
 SELECT trx, metric, avg(v) AS mean, stddev_samp(v) AS std, count(v) AS count, sum(v) AS sum FROM l GROUP BY 1, 2"""
 
+TRIAL_EFFECTS_BY_WEEK_SQL = """
+WITH l AS (
+  UNPIVOT (
+    SELECT week, trx, CASE WHEN isnan(wbc) THEN NULL ELSE wbc END AS wbc, CASE WHEN isnan(rbc) THEN NULL ELSE rbc END AS rbc,
+           CAST(num_effects AS DOUBLE) AS num_effects,
+           CAST(CASE adverse_effects WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS DOUBLE) AS adverse_effects
+    FROM trial_subjects WHERE trx IN ('Drug', 'Placebo')
+  ) ON wbc, rbc, num_effects, adverse_effects INTO NAME metric VALUE v
+), m AS (
+  SELECT week, metric, count(v) FILTER (trx = 'Drug') AS n_a, count(v) FILTER (trx = 'Placebo') AS n_b,
+         avg(v) FILTER (trx = 'Drug') AS mean_a, avg(v) FILTER (trx = 'Placebo') AS mean_b,
+         var_samp(v) FILTER (trx = 'Drug') / count(v) FILTER (trx = 'Drug') AS va,
+         var_samp(v) FILTER (trx = 'Placebo') / count(v) FILTER (trx = 'Placebo') AS vb
+  FROM l GROUP BY 1, 2
+)
+SELECT week, metric, n_a, n_b, mean_a, mean_b, CASE WHEN va + vb > 0 THEN (mean_a - mean_b) / sqrt(va + vb) END AS t,
+       CASE WHEN va + vb > 0 THEN (va + vb) ** 2 / (va ** 2 / (n_a - 1) + vb ** 2 / (n_b - 1)) END AS df FROM m"""
+
 SELECT_COHORT_SQL = """
 SELECT subject_id, week, age, sex, wbc, rbc FROM trial_subjects WHERE trx = 'Drug'"""

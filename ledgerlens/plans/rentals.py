@@ -51,6 +51,15 @@ def gaussian_score(spark: SparkSession, base: str) -> DataFrame:
     return I.gaussian_score(rentals_table(spark, base), "id", "temperature", "feels_like_temp")
 
 
+SEASONS = {1: "Winter", 2: "Spring", 3: "Summer", 4: "Autumn"}
+
+
+def season_weekday_rentals(spark: SparkSession, base: str) -> DataFrame:
+    """Total rentals of all stations and years per named season and stored weekday; unknown seasons are NULL."""
+    season = FE.recode(F.col("season_id"), SEASONS).alias("season")
+    return labelled(rentals_table(spark, base)).groupBy(season, "weekday").agg(F.sum("total_users").alias("total_users"))
+
+
 def rental_features(spark: SparkSession, base: str) -> DataFrame:
     return FE.rental_features(rentals_table(spark, base))
 
@@ -124,6 +133,11 @@ _PAIRS = " UNION ALL ".join(
 )
 PEARSON_MATRIX_SQL = _CLEAN + _PAIRS
 
+SEASON_WEEKDAY_RENTALS_SQL = """
+SELECT CASE season_id WHEN 1 THEN 'Winter' WHEN 2 THEN 'Spring' WHEN 3 THEN 'Summer' WHEN 4 THEN 'Autumn' END AS season,
+       weekday, CAST(sum(total_users) AS BIGINT) AS total_users
+FROM rentals WHERE total_users IS NOT NULL GROUP BY 1, 2"""
+
 HISTOGRAM_SQL = """
 WITH x AS (SELECT CAST(total_users AS DOUBLE) AS x FROM rentals WHERE total_users IS NOT NULL),
 s AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 20 AS w FROM x),

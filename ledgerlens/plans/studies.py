@@ -28,7 +28,7 @@ from ledgerlens.operators.profiling import missing_as_null
 from ledgerlens.operators.recommend import fit_rating_factors, predicted_ratings, recommend_items
 from ledgerlens.plans.matches import draw_table, matches_table
 from ledgerlens.plans.patients import patients_table
-from ledgerlens.plans.rentals import rentals_table
+from ledgerlens.plans.rentals import labelled, rentals_table
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.sinks import write_table
 from ledgerlens.sources.tables import read_table
@@ -76,10 +76,9 @@ RENTAL_MODEL_FEATURES = [
 
 
 def rental_design(rentals: DataFrame) -> DataFrame:
-    """Labelled rental days with raw and derived features (cyclic sources dropped)."""
-    lab = rentals.filter(F.col("total_users").isNotNull())
-    derived = FE.rental_features(lab).drop("date", "month", "day", "day_of_year", "iso_week")
-    raw = lab.select(
+    """Rental days with raw and derived features (cyclic sources dropped)."""
+    derived = FE.rental_features(rentals).drop("date", "month", "day", "day_of_year", "iso_week")
+    raw = rentals.select(
         "id", "season_id", "year", "is_holiday", "is_workingday", "weather_condition", "temperature",
         "feels_like_temp", "humidity", "wind_speed", F.col("total_users").cast("double").alias("label"),
     )
@@ -87,18 +86,11 @@ def rental_design(rentals: DataFrame) -> DataFrame:
     return d.withColumns({c: F.col(c).cast("double") for c in RENTAL_MODEL_FEATURES})
 
 
-def _prepare_rentals(spark: SparkSession, base: str):
-    d = rental_design(rentals_table(spark, base))
-    split = FE.random_split(d, "id", 0.2, 42)
-    d = d.join(split, "id")
-    train = d.filter(F.col("split") == "train")
-    d = _impute_means(train, d, RENTAL_MODEL_FEATURES)
-    train = d.filter(F.col("split") == "train")
-    d = FE.standard_scale(train, d, RENTAL_WEATHER)
-    train = d.filter(F.col("split") == "train")
-    d = FE.minmax_scale(train, d, ["humidity"])
-    train = d.filter(F.col("split") == "train")
-    d = FE.robust_scale(train, d, ["wind_speed"])
+def _prepare_rentals(days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training and other days by column ``split``, every transform fitted on the training days."""
+    d = _impute_means(days.filter(F.col("split") == "train"), days, RENTAL_MODEL_FEATURES)
+    for scale, cols in ((FE.standard_scale, RENTAL_WEATHER), (FE.minmax_scale, ["humidity"]), (FE.robust_scale, ["wind_speed"])):
+        d = scale(d.filter(F.col("split") == "train"), d, cols)
     return d.filter(F.col("split") == "train").checkpoint(eager=True), d.filter(F.col("split") == "test").checkpoint(eager=True)
 
 
@@ -154,7 +146,8 @@ def _fit_score_rental(train: DataFrame, test: DataFrame, model: str, cols: list[
 def rental_regression_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Seven regressors on five feature sets, scored on the hold-out and ranked by R2 per set."""
     checkpoint_root(spark)
-    train, test = _prepare_rentals(spark, base)
+    days = rental_design(labelled(rentals_table(spark, base)))
+    train, test = _prepare_rentals(days.join(FE.random_split(days, "id", 0.2, 42), "id"))
     sets = _rental_feature_sets(train)
     tasks = [(m, s) for s in sets for m in RENTAL_MODELS]
 
@@ -172,6 +165,21 @@ def rental_regression_comparison(spark: SparkSession, base: str) -> DataFrame:
     return write_table(spark, ranked, "rental_regression_comparison")
 
 
+def forecast_rentals(rentals: DataFrame, model: str, feature_set: str) -> DataFrame:
+    """Fit one model on all labelled days, scalers and feature selection included, and predict the others."""
+    days = rental_design(rentals).withColumn("split", F.when(F.col("label").isNull(), "test").otherwise("train"))
+    train, asked = _prepare_rentals(days)
+    scored = _fit_score_rental(train, asked, model, _rental_feature_sets(train)[feature_set])
+    return scored.select("id", F.lit(model).alias("model"), F.lit(feature_set).alias("feature_set"), "prediction")
+
+
+def rental_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Rentals of every unlabelled day by the model and feature set with the lowest hold-out error."""
+    best = rental_regression_comparison(spark, base).orderBy("mse", "model", "feature_set").first()
+    forecast = forecast_rentals(rentals_table(spark, base), best["model"], best["feature_set"])
+    return write_table(spark, forecast, "rental_forecast")
+
+
 # ---------------------------------------------------------------------------
 # Survival classifiers
 

@@ -82,16 +82,3 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
     return reader.parquet(table_path(base, name))
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read a CSV file or folder with a header line and a declared schema.
-
-    Fields may be quoted and hold line breaks.  A value that does not fit its
-    type becomes NULL; the header must name the columns in their order.
-    """
-    return (
-        spark.read.schema(schema)
-        .options(header=True, multiLine=True, escape='"', enforceSchema=False)
-        .csv(path)
-    )

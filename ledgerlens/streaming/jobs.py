@@ -21,7 +21,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlens.operators import commission as C
 from ledgerlens.operators import fraud as FR
@@ -78,8 +78,10 @@ def _writer(df: DataFrame, sink: str | dict, name: str, key: str | None = None):
     return df.writeStream.format("json").option("path", os.path.join(sink, name))
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+def start_query(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a query every ten seconds, or once over all that is there."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 # ---------------------------------------------------------------------------
@@ -108,9 +110,8 @@ def start_payment_consumer(
         validated.unpersist()
 
     raw = read_topic(spark, source)
-    writer = raw.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     with state_partitions(spark, partitions):
-        return _trigger(writer, available_now).start()
+        return start_query(raw.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
 def read_dead_letters(spark: SparkSession, error_sink: str) -> DataFrame:
@@ -178,12 +179,8 @@ def start_fraud_detection(
     queries = []
     with state_partitions(spark, partitions):
         for rule, alerts in fraud_rule_streams(spark, source, baseline, hours).items():
-            writer = (
-                _writer(alerts, alert_sink, rule, key="customer_id")
-                .outputMode("append")
-                .option("checkpointLocation", os.path.join(checkpoint, rule))
-            )
-            queries.append(_trigger(writer, available_now).start())
+            writer = _writer(alerts, alert_sink, rule, key="customer_id").outputMode("append")
+            queries.append(start_query(writer, os.path.join(checkpoint, rule), available_now))
     return queries
 
 
@@ -231,13 +228,8 @@ def start_commission_streams(
     queries = []
     with state_partitions(spark, partitions):
         for name, df in commission_streams(spark, source).items():
-            writer = (
-                df.writeStream.format("parquet")
-                .outputMode("append")
-                .option("path", os.path.join(sink, name))
-                .option("checkpointLocation", os.path.join(checkpoint, name))
-            )
-            queries.append(_trigger(writer, available_now).start())
+            writer = df.writeStream.format("parquet").outputMode("append").option("path", os.path.join(sink, name))
+            queries.append(start_query(writer, os.path.join(checkpoint, name), available_now))
     return queries
 
 

@@ -18,7 +18,8 @@ from ledgerlens.operators.ranking import global_rank
 from ledgerlens.operators.skew import spread_join
 from ledgerlens.plans import payments as P
 from ledgerlens.sources.messages import event_time, whole_number
-from ledgerlens.sources.tables import PAYMENT_MESSAGES, read_csv
+from ledgerlens.sources.csv import read_csv
+from ledgerlens.sources.tables import PAYMENT_MESSAGES
 from ledgerlens.streaming.topic import end_of_input_record, message_rows
 
 

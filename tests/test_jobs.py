@@ -1,8 +1,12 @@
+import datetime as dt
 import os
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import fraud as FR
+from ledgerlens.operators.lateness import is_late, with_newest_times
 from ledgerlens.plans import jobs as J
 from ledgerlens.plans import messages as M
 from ledgerlens.plans import payments as P
@@ -51,15 +55,54 @@ def test_consumer_stream_equals_batch_dead_letters(spark, sf001):
 
 def test_fraud_stream_publishes_each_rule_once(spark, sf001):
     def alerts(df):
-        return Counter((r.fraud_type, r.customer_id, str(sorted(r.metadata.items()))) for r in df.collect())
+        # a late payment that a window still took may raise its count
+        return Counter(
+            (r.fraud_type, r.customer_id, str(sorted(x for x in r.metadata.items() if x[0] != "transaction_count"))) for r in df.collect()
+        )
 
     stream, batch = alerts(J.fraud_detection_stream(spark, sf001)), alerts(M.fraud_alerts(spark, sf001))
     assert max(stream.values()) == 1
+    assert set(stream) <= set(batch)
     for rule in {key[0] for key in batch}:
         expected = {key for key in batch if key[0] == rule}
-        # late payments may miss a window, or leave it with a smaller count
+        # late payments may miss a window
         assert len(expected & set(stream)) >= 0.9 * len(expected), rule
 
+    # no alert is missing that needs no late payment
+    records = with_newest_times(M.arrivals(spark, sf001), M.ARRIVAL_ORDER).persist()
+    base_line = M.baseline(spark, sf001)
+    for name, rule in (("fraud_velocity", FR.VELOCITY), ("fraud_geo", FR.GEO), ("fraud_amount", FR.AMOUNT)):
+        on_time = FR.distinct_transactions(records.filter(~is_late(M.allowed_delays()[name])))
+        expected = {
+            FR.VELOCITY: lambda: FR.velocity_alerts(FR.fraud_velocity(on_time)),
+            FR.GEO: lambda: FR.geo_alerts(FR.fraud_geo(on_time)),
+            FR.AMOUNT: lambda: FR.amount_alerts(FR.fraud_amount(on_time, base_line)),
+        }[rule]()
+        assert set(alerts(expected)) <= set(stream), rule
+
+
+def test_streamed_amount_rule_equals_its_batch_form(spark, tmp_path):
+    """Made-up payments: busy and quiet hours around large amounts, at the edges of minutes and blocks."""
+    pick = random.Random(11)
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(600):
+        at = start + dt.timedelta(minutes=pick.choice([0, 59, 60, 61, 119, 120, 179, pick.randrange(900)]), seconds=pick.choice([0, 59]))
+        rows.append((f"t{i}", f"c{i % 40 if i % 3 else 0}", at, pick.choice([10, 10, 10, 5000])))
+    schema = "transaction_id string, customer_id string, timestamp timestamp, amount long"
+    payments = spark.createDataFrame(rows, schema)
+    base_line = spark.createDataFrame([(f"c{c}", 100.0) for c in range(39)], "customer_id string, avg_amount double")
+    end = spark.createDataFrame([("end", "end", start + dt.timedelta(days=900), 1)], schema)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "alerts")
+    for part in (payments, end):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schema).parquet(landing).withWatermark("timestamp", "2 hours")
+        found = FR.fraud_amount_stream(stream, base_line)
+        found.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start(out).awaitTermination()
+    want = sorted(FR.fraud_amount(payments, base_line).collect())
+    assert 20 < len(want) < 150
+    assert sorted(spark.read.parquet(out).collect()) == want
+
 
 def test_alert_feed_summary_counts_every_alert(spark, sf001):
     rows = J.alert_feed_summary(spark, sf001).collect()

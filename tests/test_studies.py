@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.features import label_list
@@ -77,3 +78,11 @@ def test_rating_search_predicts_every_pair(spark, sf001):
     assert out.count() == pairs.count()
     assert out.filter(F.col("prediction").isNull()).count() == 0
     assert out.select("id").distinct().count() == pairs.count()
+
+
+@pytest.mark.parametrize("model,features", [("ridge", "all"), ("random_forest", "voted")])
+def test_forecast_covers_every_unlabelled_day(spark, odd, model, features):
+    rentals = spark.read.parquet(f"{odd}/rentals.parquet")
+    got = {r.id: r.prediction for r in S.forecast_rentals(rentals, model, features).collect()}
+    assert set(got) == {r.id for r in rentals.filter("total_users IS NULL").collect()}
+    assert all(p is not None and math.isfinite(p) for p in got.values())
