@@ -13,7 +13,9 @@ import base64
 import bisect
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +44,7 @@ def write_archives(
     default_date: str = "1970-01-01T00:00:00Z",
     least_revisit_bytes: int = 0,
     records_per_file: int = 2000,
+    bytes_per_file: int = 64_000_000,
 ) -> None:
     """Write each row of ``pages`` (id, url, html) as a WARC record of compressed files in ``folder``.
 
@@ -50,6 +53,9 @@ def write_archives(
     the response but not its payload.  ``captured_at`` names a timestamp
     column; rows without a time get ``default_date``.
 
+    A file holds ``records_per_file`` records at most, and fewer where pages of
+    mean size would fill more than ``bytes_per_file``.
+
     A null payload is empty.  A null URL leaves its header out.  A null id
     never is the first of equal payloads if another has one; repeated ids
     write a record each.
@@ -68,6 +74,7 @@ def write_archives(
         .where("copies > 1")
         .select("digest", "first")
     )
+    mean = rows.agg(F.avg(F.octet_length("payload"))).first()[0] or 0
     revisit = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
 
     def header(name: str, value: Column) -> Column:
@@ -107,23 +114,23 @@ def write_archives(
         .select(record)
         .write.option("lineSep", RECORD_END)
         .option("compression", "gzip")
-        .option("maxRecordsPerFile", records_per_file)
+        .option("maxRecordsPerFile", max(1, min(records_per_file, int(bytes_per_file / (mean + 1)))))
         .text(folder)
     )
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """(offset, headers in lower case, block) of every record in an uncompressed archive."""
+def parse_records(archive: BinaryIO) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """(offset, headers in lower case, block) of every record of an archive, read one after the other."""
     at = 0
-    while at < len(archive):
-        start, body = at, archive.index(b"\r\n\r\n", at) + 4
-        lines = archive[at:body].decode("utf-8", "surrogatepass").split("\r\n")
-        headers = {name.lower(): value for name, _, value in (line.partition(": ") for line in lines[1:]) if name}
-        end = body + int(headers["content-length"])
-        yield start, headers, archive[body:end]
-        if archive[end : end + 4] != b"\r\n\r\n":
-            raise ValueError(f"record at {start} is not closed where its length says")
-        at = end + 4
+    while first := archive.readline():
+        lines = [first, *iter(archive.readline, b"\r\n")]
+        fields = (line.decode("utf-8", "surrogatepass").rstrip("\r\n").partition(": ") for line in lines[1:])
+        headers = {name.lower(): value for name, _, value in fields}
+        block = archive.read(int(headers["content-length"]))
+        yield at, headers, block
+        if archive.read(4) != b"\r\n\r\n":
+            raise ValueError(f"record at {at} is not closed where its length says")
+        at += sum(map(len, lines)) + 2 + len(block) + 4
 
 
 def url_key(url: str | None) -> str:
@@ -163,7 +170,7 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch.column(0), batch.column(1)):
                 rows = []
-                for offset, headers, block in parse_records(gzip.decompress(content.as_py())):
+                for offset, headers, block in parse_records(gzip.GzipFile(fileobj=io.BytesIO(content.as_py()))):
                     head, _, payload = block.partition(b"\r\n\r\n")
                     size = int(head.rpartition(b"Content-Length: ")[2])
                     digest = headers["warc-payload-digest"].removeprefix("sha1:")

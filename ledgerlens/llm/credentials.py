@@ -1,17 +1,20 @@
 """Credentials in text: known patterns, and formats learned from what they match.
 
-Values that the patterns find are labelled examples.  A prefix tree of their
-character classes is folded into a probabilistic automaton by merging states
-whose continuations do not differ significantly (ALERGIA).  A second automaton
-is learned from ordinary strings of the same length.  Any other long string
-with a letter that the first finds clearly more likely is reported as well, also
-where it is joined to what a pattern matches.
+Values that the patterns find are labelled examples, and so are random keys in
+formats that services have published.  A prefix tree of their character classes
+is folded into a probabilistic automaton by merging states whose continuations
+do not differ significantly (ALERGIA).  A second automaton is learned from
+ordinary strings of the same length: words, numbers, and both joined by signs.
+Any other long string that the first finds clearly more likely is reported as
+well, also where it is joined to what a pattern matches.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -31,8 +34,21 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SIGNS = "+/_=-"  # may join a credential to its neighbour
-DIGIT = re.compile(r"[0-9]")
-LETTER = re.compile(r"[A-Za-z]")
+MIXED = re.compile(r"[0-9][A-Za-z]|[A-Za-z][0-9]")  # a digit beside a letter
+
+# Key formats as their services describe them: what a key starts with, the characters that follow, and how many.
+LETTERS_AND_DIGITS = string.ascii_letters + string.digits
+PUBLISHED_FORMATS = {
+    "GitHub access token": ("ghp_", LETTERS_AND_DIGITS, 36),
+    "GitLab access token": ("glpat-", LETTERS_AND_DIGITS + "_-", 20),
+    "npm access token": ("npm_", LETTERS_AND_DIGITS, 36),
+    "Stripe secret key": ("sk_live_", LETTERS_AND_DIGITS, 24),
+    "Google API key": ("AIza", LETTERS_AND_DIGITS + "_-", 35),
+    "AWS secret access key": ("", LETTERS_AND_DIGITS + "+/", 40),
+    "DigitalOcean access token": ("dop_v1_", "0123456789abcdef", 64),
+    "Mailchimp API key": ("", "0123456789abcdef", 32),
+    "SHA-1 based key in capitals": ("", "0123456789ABCDEF", 40),
+}
 
 # Character classes of formats and how many characters each has.
 CLASSES = {"0123456789": "9", "abcdef": "a", "ghijklmnopqrstuvwxyz": "z", "ABCDEF": "A", "GHIJKLMNOPQRSTUVWXYZ": "Z", "+/_.=-": "-"}
@@ -40,6 +56,13 @@ CLASS_OF = str.maketrans({c: name for chars, name in CLASSES.items() for c in ch
 CLASS_SIZE = {name: len(chars) for chars, name in CLASSES.items()}
 END = ""
 
+# Strings without letters that are no keys, described in the same way.
+ORDINARY_FORMATS = {
+    "card or account number": ("", string.digits, 16),
+    "date and time": ("20", string.digits + "-_", 17),
+    "ruled line": ("", "-=_", 24),
+}
+
 
 @dataclass
 class FormatAutomaton:
@@ -121,6 +144,12 @@ def learn_format(strings: list[str], significance: float = 0.01) -> FormatAutoma
     return automaton
 
 
+def made_up_strings(formats: dict[str, tuple[str, str, int]], count: int) -> list[str]:
+    """``count`` random strings of each format; no credential of anything."""
+    pick = random.Random(0)
+    return [start + "".join(pick.choices(chars, k=length)) for start, chars, length in formats.values() for _ in range(count)]
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, value) of what the patterns match, in code points."""
     found = []
@@ -174,15 +203,24 @@ class CredentialModel:
         found = pattern_spans(text)
         spans = [(start, KINDS.index(kind), end) for start, end, kind, _ in found]
         for start, end, string in unmatched_strings(text, found):
-            if LETTER.search(string) and self.looks_secret(string):
+            if self.looks_secret(string):
                 spans.append((start, KINDS.index("format"), end))
         return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
 
 
-def fit_credential_model(docs: DataFrame, *, examples: int = 1000, margin: float = 0.5) -> CredentialModel:
-    """Learn formats from at most ``examples`` credentials and as many long strings without digits.
+def fit_credential_model(
+    docs: DataFrame,
+    *,
+    examples: int = 1000,
+    margin: float = 0.5,
+    formats: dict[str, tuple[str, str, int]] = PUBLISHED_FORMATS,
+    keys_per_format: int = 100,
+) -> CredentialModel:
+    """Learn formats from at most ``examples`` credentials in the texts and as many ordinary strings.
 
     All texts are searched; distinct values with the smallest hashes are kept.
+    Long strings in which no digit stands beside a letter count as ordinary.
+    ``keys_per_format`` random keys of each of ``formats`` join the credentials.
     ``margin`` is how much likelier a character must be as part of a
     credential.  Without examples of both, only the patterns report anything.
     """
@@ -194,7 +232,7 @@ def fit_credential_model(docs: DataFrame, *, examples: int = 1000, margin: float
                 if text := text.as_py():
                     found = pattern_spans(text)
                     values.update((value, True) for *_, value in found)
-                    values.update((s, False) for *_, s in other_strings(text, found) if not DIGIT.search(s))
+                    values.update((s, False) for *_, s in other_strings(text, found) if not MIXED.search(s))
             ordered = sorted(values)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([v for v, _ in ordered], pa.string()), pa.array([s for _, s in ordered], pa.bool_())],
@@ -204,6 +242,9 @@ def fit_credential_model(docs: DataFrame, *, examples: int = 1000, margin: float
     values = docs.select("text").mapInArrow(examples_in, "value string, secret boolean").distinct()
     rows = sample_per_group(values, "secret", "value", examples).collect()
     known = {flag: sorted(r["value"] for r in rows if r["secret"] == flag) for flag in (True, False)}
+    if known[False]:
+        known[False] += made_up_strings(ORDINARY_FORMATS, 1 + len(known[False]) // 10)  # words stay the most
+    known[True] += made_up_strings(formats, keys_per_format)
     credential, ordinary = learn_format(known[True]), learn_format(known[False])
     if not (known[True] and known[False]):
         return CredentialModel(credential, ordinary, math.inf, math.inf)

@@ -9,7 +9,6 @@ doubtful.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from ledgerlens.llm.samples import sample_per_group
 
 UNKNOWN = "und"
 SIZE = 4096
-LETTER = re.compile(r"[^\W\d_]")
 # Keeps bytes of letters, folds A-Z and turns the rest of ASCII into space.
 FOLD = bytes(
     b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)
@@ -31,7 +29,7 @@ FOLD = bytes(
 
 def ngram_counts(text: str | None) -> np.ndarray | None:
     """Hashed counts of all runs of one to three bytes; None without a letter."""
-    if not text or not LETTER.search(text):
+    if not text or not any(map(str.isalpha, text)):  # signs such as ² and Ⅷ are no letters
         return None
     letters = b" " + b" ".join(text.encode("utf-8", "surrogatepass").translate(FOLD).split()) + b" "
     one = np.frombuffer(letters, np.uint8).astype(np.uint32)
@@ -82,7 +80,8 @@ def fit_language_model(
 
     Document frequencies cover all rows.  Centroids are fitted on at most
     ``rows_per_language`` whole texts of each language, picked by a hash of
-    their id.  Rows without a language or letter teach nothing.
+    their id.  Rows without a language or letter teach nothing; repeated rows
+    count each time.  Very long texts are read whole.
     """
     known = docs.where("lang is not null")
 
@@ -141,7 +140,8 @@ def language(model: LanguageModel) -> Column:
     """Struct (lang, score, doubtful) of column text.
 
     ``lang`` is ``und`` for a null text, a text without a letter, and where the
-    model has learned nothing; its score is then 0.
+    model has learned nothing; its score is then 0.  Of centroids that are
+    equally near, the first by language decides.
     """
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("doubtful", pa.bool_())])
 

@@ -5,8 +5,8 @@ length).  Over a few rounds each labels unlabelled documents that it is sure
 of, and the other learns from them.  Labelled rows that neither was fitted on
 then calibrate both and weigh them against each other.
 
-The classifiers are fitted on a bounded sample of labelled documents; every
-document is scored.
+All labelled and unlabelled documents take part; only the choice of words to
+look at comes from a bounded sample of labelled ones.
 """
 
 from __future__ import annotations
@@ -14,18 +14,22 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.components import stored
 from ledgerlens.llm.words import split_words
 
 PUNCTUATION = b".,;:!?\"'()[]#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
-SHAPES = 7  # numbers that text_view returns besides the words
 # Shares of words are compared with these, so that a fitted line can bend.
 STEPS = (0.05, 0.15, 0.4)
 
@@ -49,40 +53,31 @@ def text_view(text: str | None) -> tuple[np.ndarray, list[float]]:
     return np.array(sorted({zlib.crc32(w) for w in words if w}), np.uint32), shapes
 
 
-def metadata_view(source: str | None, lang: str | None, n_chars: int | None) -> np.ndarray:
-    """One flag each for hashed source and language and for the order of magnitude of the length."""
-    flags = np.zeros(113)
-    flags[zlib.crc32((source or "").encode()) % 64] = 1
-    flags[64 + zlib.crc32((lang or "").encode()) % 32] = 1
-    flags[96 + min(int(math.log2(max(n_chars or 1, 1))), 16)] = 1
-    return flags
+METADATA_FLAGS = 113
 
 
-def spread_shapes(shapes: np.ndarray) -> np.ndarray:
-    return np.hstack([shapes, *(shapes > step for step in STEPS)]).astype(float)
+def metadata_view(source: str | None, lang: str | None, n_chars: int | None) -> list[int]:
+    """The flags that are set: one each for hashed source and language and for the order of magnitude of the length."""
+    return [
+        zlib.crc32((source or "").encode()) % 64,
+        64 + zlib.crc32((lang or "").encode()) % 32,
+        96 + min(int(math.log2(max(n_chars or 1, 1))), 16),
+    ]
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
-    """Newton's method for a penalised logistic regression; the last weight is the intercept."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    ridge = np.full(x.shape[1], penalty)
-    ridge[-1] = 1e-6
-    w = np.zeros(x.shape[1])
-    for _ in range(50):
-        p = probability(x @ w)
-        gradient = x.T @ (p - y) + ridge * w
-        curvature = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge)
-        step = np.linalg.solve(curvature, gradient)
-        w -= step * min(1.0, 5 / (np.abs(step).max() + 1e-12))
-        if np.abs(step).max() < 1e-6:
-            break
-    return w
+def spread_shapes(shapes: np.ndarray) -> np.ndarray:
+    return np.hstack([shapes, *(shapes > step for step in STEPS)]).astype(float)
 
 
 def probability(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -35, 35)))
 
 
+def known_words(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Places in the sorted ``vocabulary`` of those ``words`` that it holds."""
+    return np.flatnonzero(np.isin(vocabulary, words, assume_unique=True))
+
+
 @dataclass
 class QualityModel:
     """``vocabulary`` holds sorted word hashes; weights end with an intercept."""
@@ -93,17 +88,14 @@ class QualityModel:
     blend: np.ndarray  # of the two views' log-odds, and an intercept
 
     def text_odds(self, words: np.ndarray, shapes: np.ndarray) -> float:
-        k = len(self.vocabulary)
-        known = np.searchsorted(self.vocabulary, words)
-        known = known[(known < k) & (self.vocabulary[np.minimum(known, k - 1)] == words)] if k else known[:0]
-        w = self.text_weights
-        return float(w[:k][known].sum() + spread_shapes(shapes[None, :])[0] @ w[k:-1] + w[-1])
+        k, w = len(self.vocabulary), self.text_weights
+        return float(w[:k][known_words(self.vocabulary, words)].sum() + spread_shapes(shapes[None, :])[0] @ w[k:-1] + w[-1])
 
     def score(self, text, source, lang, n_chars) -> tuple[float, float, float]:
         """Calibrated probability of good quality, then each view's own."""
         words, shapes = text_view(text)
         a = self.text_odds(words, np.array(shapes))
-        b = float(metadata_view(source, lang, n_chars) @ self.metadata_weights[:-1] + self.metadata_weights[-1])
+        b = float(self.metadata_weights[[*metadata_view(source, lang, n_chars), -1]].sum())
         both = self.blend @ np.array([a, b, 1.0])
         return tuple(float(p) for p in probability(np.array([both, a, b])))
 
@@ -129,110 +121,135 @@ def telling_words(words: list[np.ndarray], y: np.ndarray, most: int) -> np.ndarr
     return np.sort(every[strongest[ratio[strongest] > 15]])
 
 
-def co_train(
-    words: list[np.ndarray],
-    shapes: np.ndarray,
-    metadata: np.ndarray,
-    labels: np.ndarray,
-    *,
-    rounds: int = 3,
-    sure: float = 0.97,
-    most_words: int = 500,
-) -> QualityModel | None:
-    """Fit both views; ``labels`` is 1, 0 or NaN where unknown.  None without both labels.
+VIEWS = ("text", "metadata")
+ROWS_A_TASK = 20_000
+
+
+def fit_view(rows: DataFrame, view: str, label: Column, penalty: float = 1.0) -> LogisticRegressionModel:
+    """A penalised logistic regression on the rows with a label."""
+    known = rows.select(F.col(view).alias("features"), label.alias("label")).where("label is not null")
+    settings = {"regParam": penalty / max(known.count(), 1), "standardization": False, "maxIter": 30, "tol": 1e-4}
+    return LogisticRegression(**settings).fit(known)
 
-    In each round a view passes on the documents of which it is at least
-    ``sure``, at most a tenth of the unlabelled ones.
+
+def with_odds(rows: DataFrame, models: dict[str, LogisticRegressionModel]) -> DataFrame:
+    """Adds each view's log-odds of good quality as ``<view>_odds``."""
+    for view, model in models.items():
+        scored = model.setFeaturesCol(view).transform(rows)
+        rows = scored.select(*rows.columns, vector_to_array("rawPrediction")[1].alias(f"{view}_odds"))
+    return rows
+
+
+def co_train(rows: DataFrame, rounds: int, sure: float) -> tuple[dict[str, LogisticRegressionModel], LogisticRegressionModel] | None:
+    """Fit both views and their blend on ``rows`` (text, metadata, good, apart); None without both labels.
+
+    ``good`` is null where unknown.  In each round a view passes on the labels
+    of documents of which it is at least ``sure``, about the surest tenth at most.
     """
-    known = np.flatnonzero(~np.isnan(labels))
-    unknown = np.flatnonzero(np.isnan(labels))
-    apart = known[np.arange(len(known)) % 5 == 0]  # calibrates
-    fit = np.setdiff1d(known, apart)
-    if any(len(set(labels[rows])) < 2 for rows in (fit, apart)):
-        apart = fit = known
-    if len(set(labels[fit])) < 2:
+    seen = {(r["apart"], r["good"]) for r in rows.where("good is not null").select("apart", "good").distinct().collect()}
+    if len({good for _, good in seen}) < 2:
         return None
-    vocabulary = telling_words([words[i] for i in fit], labels[fit], most_words)
-    text = np.zeros((len(words), len(vocabulary)))
-    for i, w in enumerate(words):
-        text[i] = np.isin(vocabulary, w, assume_unique=True)
-    text = np.hstack([text, spread_shapes(shapes)])
-
-    views = (text, metadata)
-    taught: list[dict[int, float]] = [{}, {}]  # labels that each view got from the other
-    weights = []
+    if len(seen) < 4:  # too few to set any apart
+        rows = rows.withColumn("calibrates", F.lit(True)).withColumn("apart", F.lit(False))
+    else:
+        rows = rows.withColumn("calibrates", F.col("apart"))
+    own = F.when(~F.col("apart"), F.col("good"))
+    taught = rows.withColumns({f"{view}_taught": F.lit(None).cast("double") for view in VIEWS})
     for turn in range(rounds + 1):
-        weights = []
-        for view, lessons in zip(views, taught):
-            rows = np.concatenate([fit, np.array(list(lessons), int)]).astype(int)
-            y = np.concatenate([labels[fit], np.array(list(lessons.values()))])
-            weights.append(fit_logistic(view[rows], y, penalty=1.0))
-        if turn == rounds or not len(unknown):
+        with ThreadPoolExecutor() as pool:  # neither fit needs the other, so Spark runs them side by side
+            fits = {view: pool.submit(fit_view, taught, view, F.coalesce(own, f"{view}_taught")) for view in VIEWS}
+            models = {view: fit.result() for view, fit in fits.items()}
+        if turn == rounds:
             break
-        for me, other in ((0, 1), (1, 0)):
-            p = probability(views[me][unknown] @ weights[me][:-1] + weights[me][-1])
-            certainty = np.maximum(p, 1 - p)
-            chosen = np.argsort(-certainty, kind="stable")[: len(unknown) // 10]
-            for i in chosen[certainty[chosen] >= sure]:
-                taught[other].setdefault(int(unknown[i]), float(p[i] > 0.5))
-    odds = np.stack([v[apart] @ w[:-1] + w[-1] for v, w in zip(views, weights)], axis=1)
-    return QualityModel(vocabulary, *weights, blend=fit_logistic(odds, labels[apart], penalty=0.01))
+        scored = with_odds(taught, models)
+        certainty = scored.where("good is null").select(*(F.abs(f"{view}_odds").alias(view) for view in VIEWS))
+        surest = [q[0] if q else math.inf for q in certainty.approxQuantile(list(VIEWS), [0.9], 0.01)]
+        for (me, other), tenth in zip((VIEWS, VIEWS[::-1]), surest):
+            odds = F.col(f"{me}_odds")
+            passed_on = F.col("good").isNull() & (F.abs(odds) >= max(tenth, math.log(sure / (1 - sure))))
+            label = F.coalesce(f"{other}_taught", F.when(passed_on, (odds > 0).cast("double")))
+            scored = scored.withColumn(f"{other}_next", label)
+        taught = scored.select(*rows.columns, *(F.col(f"{view}_next").alias(f"{view}_taught") for view in VIEWS))
+    odds = with_odds(rows.where("calibrates"), models).withColumn("odds", array_to_vector(F.array("text_odds", "metadata_odds")))
+    return models, fit_view(odds, "odds", F.col("good"), penalty=0.01)
+
+
+def weights_of(model: LogisticRegressionModel) -> np.ndarray:
+    return np.append(model.coefficients.toArray(), model.intercept)
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, *, labelled_rows: int = 8000, unlabelled_rows: int = 4000
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    rounds: int = 3,
+    sure: float = 0.97,
+    most_words: int = 500,
+    vocabulary_rows: int = 8000,
 ) -> QualityModel | None:
-    """Fit on at most ``labelled_rows`` and ``unlabelled_rows`` whole documents, picked by a hash of their id.
+    """Co-train on all documents, whole texts included.
 
     ``labels`` has doc_id, quality and toxic (0 or 1).  Good means quality 1
     and not toxic.  Rows without a quality or id are skipped; of repeated
-    labels the worst counts.  None without good and bad labelled documents.
+    labels the worst counts.  The at most ``most_words`` words that the text view
+    looks at are chosen from ``vocabulary_rows`` labelled documents, picked by a
+    hash of their id.  Repeated documents all count.  None without good and bad
+    labelled documents.
     """
     marks = (
         labels.where("quality is not null and doc_id is not null")
         .groupBy("doc_id")
         .agg(F.min(((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double")).alias("good"))
     )
-    order = F.xxhash64("doc_id")
-    ids = docs.select("doc_id").where("doc_id is not null")
-    with_mark = ids.join(marks, "doc_id").orderBy(order, "doc_id").limit(labelled_rows)
-    without = ids.join(marks, "doc_id", "left_anti").withColumn("good", F.lit(None).cast("double"))
-    picked = with_mark.union(without.orderBy(order, "doc_id").limit(unlabelled_rows)).dropDuplicates(["doc_id"])
+
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [text_view(t.as_py())[0].tobytes() for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), batch.column(1)], names=["words", "good"])
+
+    picked = docs.select("doc_id").join(marks, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(vocabulary_rows)
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked.dropDuplicates(["doc_id"])), "doc_id")
+    sample = sample.select("text", "good").mapInArrow(words_of, "words binary, good double").toArrow()
+    good = sample["good"].to_numpy()
+    if len(set(good)) < 2:
+        return None
+    vocabulary = telling_words([np.frombuffer(w, np.uint32) for w in sample["words"].to_pylist()], good, most_words)
 
     def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = [text_view(t.as_py()) for t in batch.column(0)]
             meta = zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)))
+            flags = pa.list_(pa.string())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([w.tobytes() for w, _ in seen], pa.binary()),
-                    pa.array([s for _, s in seen], pa.list_(pa.float64())),
-                    pa.array([np.flatnonzero(metadata_view(*m)).tolist() for m in meta], pa.list_(pa.int32())),
+                    pa.array([list(map(str, known_words(vocabulary, words))) for words, _ in seen], flags),
+                    pa.array(list(spread_shapes(np.array([shapes for _, shapes in seen]))), pa.list_(pa.float64())),
+                    pa.array([list(map(str, metadata_view(*m))) for m in meta], flags),
                     batch.column(4),
                     batch.column(5),
                 ],
-                names=["words", "shapes", "metadata", "good", "rank"],
+                names=["words", "shapes", "flags", "good", "apart"],
             )
 
-    rows = (
-        docs.select("doc_id", "text", "source", "lang", "n_chars")
-        .join(F.broadcast(picked), "doc_id")
-        .select("text", "source", "lang", F.col("n_chars").cast("long"), "good", order.alias("rank"))
-        .mapInArrow(views, "words binary, shapes array<double>, metadata array<int>, good double, rank long")
-        .toArrow()
-        .sort_by([("rank", "ascending"), ("words", "ascending")])
+    marked = docs.select("doc_id", "text", "source", "lang", F.col("n_chars").cast("long").alias("n_chars")).join(marks, "doc_id", "left")
+    apart = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit("apart")), F.lit(5)) == 0, F.lit(False)).alias("apart")
+    rows = marked.select("text", "source", "lang", "n_chars", "good", apart).mapInArrow(
+        views, "words array<string>, shapes array<double>, flags array<string>, good double, apart boolean"
     )
-    if not len(rows):
+    for source, size in (("words", max(len(vocabulary), 1)), ("flags", METADATA_FLAGS)):
+        names = [str(i) for i in range(size)]
+        rows = CountVectorizerModel.from_vocabulary(names, inputCol=source, outputCol=f"{source}_vector").transform(rows)
+    rows = rows.withColumn("shapes_vector", array_to_vector("shapes"))
+    rows = VectorAssembler(inputCols=["words_vector", "shapes_vector"], outputCol="text").transform(rows)
+    rows = stored(rows.select("text", F.col("flags_vector").alias("metadata"), "good", "apart"))
+    rows = rows.coalesce(1 + rows.count() // ROWS_A_TASK)  # every step of a fit is a job of its own
+    fitted = co_train(rows, rounds, sure)
+    if fitted is None:
         return None
-    metadata = np.zeros((len(rows), 113))
-    for i, flags in enumerate(rows["metadata"].to_pylist()):
-        metadata[i, flags] = 1
-    return co_train(
-        [np.frombuffer(w, np.uint32) for w in rows["words"].to_pylist()],
-        np.array(rows["shapes"].to_pylist(), float).reshape(len(rows), SHAPES),
-        metadata,
-        np.array([np.nan if g is None else g for g in rows["good"].to_pylist()]),
-    )
+    models, blend = fitted
+    text = weights_of(models["text"])
+    text = text if len(vocabulary) else text[1:]  # without words, one that no text has stood in for them
+    return QualityModel(vocabulary, text, weights_of(models["metadata"]), weights_of(blend))
 
 
 def quality_scores(model: QualityModel | None) -> Column:

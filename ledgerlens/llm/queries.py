@@ -16,12 +16,24 @@ from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality_classifier import fit_quality_model, quality_scores
 from ledgerlens.llm.text_rules import judge_texts
+from ledgerlens.llm.unwanted_hosts import names_unwanted_site
+from ledgerlens.llm.url_filter import HostRule, judge_urls
 from ledgerlens.llm.vector_blocks import integer_vectors
 from ledgerlens.llm.vector_search import nearest_by_product
 from ledgerlens.session import scratch_path
 from ledgerlens.sources.tables import read_table
 
 
+# Hosts whose pages are wanted or not whatever a list says.
+HOST_RULES = [
+    HostRule("allow", "org"),
+    HostRule("block", "example.org", "/es/"),
+    HostRule("block", "example.org", "/en/1"),
+    HostRule("allow", "com", "/fr/"),
+    HostRule("block", "com", "/de/"),
+]
+
+
 def tokenizer_path(name: str) -> str:
     """A public vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -130,6 +142,12 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page's URL is allowed: by host rules, else by the pages on hosts that name an unwanted site."""
+    pages = read_table(spark, base, "pages")
+    return judge_urls(pages, pages.select("url").where(names_unwanted_site(F.col("url"))), HOST_RULES)
+
+
 def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """Log-probability of every document under a model of four fifths of them."""
     scored = score_texts(read_table(spark, base, "documents"), id_bucket(5) != 1)

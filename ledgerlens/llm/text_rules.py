@@ -144,7 +144,7 @@ def judge_texts(
         return F.coalesce(F.col(measure).between(low - reach, high + reach), F.lit(True))
 
     within = inside(MEASURES[0]) & inside(MEASURES[1]) & inside(MEASURES[2])
-    # One row per language beside every document: Spark sends the small side to all tasks.
-    return rows.join(bands, "band", "left").select(
+    # Bands have one row per language; documents of a frequent one stay where they are.
+    return rows.join(F.broadcast(bands), "band", "left").select(
         id_column, *COUNTS, *MEASURES, "base_failed", (~F.col("base_failed") & within).alias("kept")
     )

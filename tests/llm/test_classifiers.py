@@ -24,9 +24,9 @@ def test_held_out_languages_are_recognised(spark):
 
 
 def test_texts_without_letters_have_no_language(spark):
-    docs = documents(spark, [None, "", "12 + 3", "\n", spoken("aa", 1)], ["aa"] * 5)
+    docs = documents(spark, [None, "", "12 + 3", "\n", spoken("aa", 1), "² ½ ① Ⅷ"], ["aa"] * 6)
     got = {r.doc_id: r.l.lang for r in docs.select("doc_id", language(fit_language_model(docs)).alias("l")).collect()}
-    assert got == {0: "und", 1: "und", 2: "und", 3: "und", 4: "aa"}
+    assert got == {0: "und", 1: "und", 2: "und", 3: "und", 4: "aa", 5: "und"}
     untaught = fit_language_model(docs.where("false"))
     assert {r.l.lang for r in docs.select(language(untaught).alias("l")).collect()} == {"und"}
 

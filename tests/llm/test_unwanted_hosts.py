@@ -1,6 +1,6 @@
 import os
 
-from _checks.llm.urls import url_verdicts
+from ledgerlens.llm.queries import url_verdicts
 
 # Invented hosts.
 UNWANTED = [
