@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.operators.quantiles import grouped_quantiles
-from ledgerlens.operators.ranking import global_rank
 from ledgerlens.functions.time import first_token_date
 from ledgerlens.operators.profiling import missing_as_null
+from ledgerlens.operators.quantiles import grouped_quantiles
+from ledgerlens.operators.ranking import global_rank
 
 
 # ---------------------------------------------------------------------------
@@ -208,13 +208,31 @@ def recode(column: Column, mapping: dict, default=None) -> Column:
 # Encoders
 
 
-def vocabulary(train: DataFrame, col: str) -> list:
-    """Distinct non-NULL values, sorted in the column's own order (code points for text)."""
-    return [r[0] for r in train.select(col).distinct().filter(F.col(col).isNotNull()).orderBy(col).collect()]
+MOST_CATEGORIES = 10_000  # that a plan may hold
+
+
+def vocabulary(values: DataFrame) -> list:
+    """Distinct non-NULL values of the only column, sorted in its own order (code points for text).
+
+    More than ``MOST_CATEGORIES`` are an error: one indicator for each would help no model.
+    """
+    col = values.columns[0]
+    found = values.distinct().filter(F.col(col).isNotNull()).orderBy(col).take(MOST_CATEGORIES + 1)
+    if len(found) > MOST_CATEGORIES:
+        raise ValueError(f"{col} has more than {MOST_CATEGORIES} values, too many for one indicator each")
+    return [r[0] for r in found]
 
 
 def label_encode(train: DataFrame, df: DataFrame, col: str, out: str) -> DataFrame:
-    vocab = vocabulary(train, col)
+    """Number values from 0 in their sorted order; those not in ``train``, and NULL, give NULL.
+
+    Codes of a column with many values are joined to it instead of held in the plan.
+    """
+    known = train.select(col).distinct().filter(F.col(col).isNotNull())
+    if known.count() > MOST_CATEGORIES:
+        codes = global_rank(known, [col], out).withColumn(out, F.col(out) - 1)
+        return df.drop(out).join(codes, col, "left").select(*[c for c in df.columns if c != out], out)
+    vocab = vocabulary(known)
     mapping = F.create_map(*[x for i, v in enumerate(vocab) for x in (F.lit(v), F.lit(i))])
     return df.withColumn(out, F.try_element_at(mapping, F.col(col)).cast("int"))
 
@@ -223,7 +241,7 @@ def one_hot_long(train: DataFrame, df: DataFrame, id_col: str, cols: list[str])
     """One row per id, feature and vocabulary value with a 0/1 indicator (NULL gives 0 everywhere)."""
     entries = []
     for c in cols:
-        for v in vocabulary(train, c):
+        for v in vocabulary(train.select(c)):
             entries.append(
                 F.struct(
                     F.lit(c).alias("feature"),
@@ -238,7 +256,7 @@ def one_hot_wide(train: DataFrame, df: DataFrame, cols: list[str]) -> DataFrame:
     """Indicator columns ``<col>_<value>`` for every training category, sources dropped."""
     exprs = {}
     for c in cols:
-        for v in vocabulary(train, c):
+        for v in vocabulary(train.select(c)):
             exprs[f"{c}_{v}"] = F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0))
     return df.withColumns(exprs).drop(*cols)
 
@@ -250,13 +268,7 @@ def label_list(text: Column, sep: str = ",") -> Column:
 
 
 def label_vocabulary(train: DataFrame, col: str) -> list[str]:
-    return [
-        r[0]
-        for r in train.select(F.explode(label_list(F.col(col))).alias("l"))
-        .distinct()
-        .orderBy("l")
-        .collect()
-    ]
+    return vocabulary(train.select(F.explode(label_list(F.col(col))).alias(col)))
 
 
 def multi_hot_long(train: DataFrame, df: DataFrame, id_col: str, col: str, out: str = "drug") -> DataFrame:

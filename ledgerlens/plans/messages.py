@@ -95,6 +95,15 @@ def top_commission_merchants(spark: SparkSession, base: str) -> DataFrame:
     return C.top_commission(decoded_transactions(spark, base), by="merchant_id")
 
 
+def fraud_rule_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """The four fraud rules over the whole payment history, judged by the payments that were stopped as fraud."""
+    use_utc(spark)
+    columns = ["transaction_id", "customer_id", "timestamp", "amount", "location", "merchant_category", "failure_reason"]
+    tx = R.distinct_payments(read_table(spark, base, "payments").select(columns))
+    stopped = F.col("failure_reason") == "fraud_prevented"
+    return FR.backtest_rules(tx, R.customer_baseline(tx), read_table(spark, base, "merchant_hours"), stopped)
+
+
 def allowed_delays() -> dict[str, int]:
     """How many minutes late a record may be for each streamed result that has windows."""
     names = {FR.VELOCITY: "fraud_velocity", FR.GEO: "fraud_geo", FR.AMOUNT: "fraud_amount"}

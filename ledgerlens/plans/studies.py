@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -313,6 +314,25 @@ def cross_validate_classifiers(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, fold int, accuracy double")
 
 
+def survival_risk_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Each patient's predicted risk of death, by a logistic model of the four fifths of patients without this one.
+
+    Folds depend on the id alone, so a patient's own label has no part in the score.
+    """
+    checkpoint_root(spark)
+    patients = patients_table(spark, base)
+    folds = write_table(spark, FE.kfold_assign(patients.select("id"), "id", 5, 42), "folds")
+
+    def score(k: int) -> DataFrame:
+        d, cols = patient_design(patients, folds.filter(F.col("fold") != k).select("id"))
+        d = d.join(folds, "id")
+        scored = _fit_score_classifier(d.filter(F.col("fold") != k), d.filter(F.col("fold") == k), "logistic_regression", cols)
+        return scored.select("id", vector_to_array("probability")[1].alias("p_deceased")).checkpoint(eager=True)
+
+    scores = reduce(DataFrame.unionByName, _parallel(score, range(5)))
+    return write_table(spark, scores.withColumn("predicted", (F.col("p_deceased") >= 0.5).cast("int")), "survival_risk_scores")
+
+
 def impute_drug_lists(spark: SparkSession, base: str) -> DataFrame:
     """Fill missing chemotherapy lists from per-drug forests trained on patients with a list."""
     checkpoint_root(spark)

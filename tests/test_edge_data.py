@@ -189,3 +189,14 @@ def test_grouped_histogram_shares_its_bins(arms):
     assert len(rows) == 16 and len({(r.bin, r.lower, r.upper) for r in rows}) == 4
     assert {g: sum(r["count"] for r in rows if r.g == g) for g in ("u", "v", "w", None)} == {"u": 10, "v": 10, "w": 1, None: 1}
     assert histogram(arms.limit(0), "x", 4, by="g").columns == ["g", "bin", "lower", "upper", "count"]
+
+
+def test_encoding_many_values(spark, monkeypatch):
+    df = spark.createDataFrame([(i, None if i % 9 == 0 else f"v{i % 50:02}") for i in range(300)], "id int, v string")
+    train = df.where("v <> 'v07'")
+    few = sorted(FE.label_encode(train, df, "v", "code").collect(), key=lambda r: r.id)
+    monkeypatch.setattr(FE, "MOST_CATEGORIES", 20)
+    many = FE.label_encode(train, df, "v", "code")
+    assert many.columns == ["id", "v", "code"] and sorted(many.collect(), key=lambda r: r.id) == few
+    with pytest.raises(ValueError, match="more than 20"):
+        FE.one_hot_long(train, df, "id", ["v"])

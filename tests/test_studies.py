@@ -86,3 +86,16 @@ def test_forecast_covers_every_unlabelled_day(spark, odd, model, features):
     got = {r.id: r.prediction for r in S.forecast_rentals(rentals, model, features).collect()}
     assert set(got) == {r.id for r in rentals.filter("total_users IS NULL").collect()}
     assert all(p is not None and math.isfinite(p) for p in got.values())
+
+
+def test_risk_scores_do_not_see_their_patient(spark, sf001, tmp_path):
+    before = {r.id: r for r in S.survival_risk_scores(spark, sf001).collect()}
+    patients = patients_table(spark, sf001)
+    assert set(before) == {r.id for r in patients.select("id").collect()}
+    assert all(0 <= r.p_deceased <= 1 and r.predicted == (r.p_deceased >= 0.5) for r in before.values())
+    changed = min(before)
+    flipped = patients.withColumn("label", F.when(F.col("id") == changed, 1 - F.col("label")).otherwise(F.col("label")).cast("int"))
+    flipped.write.parquet(str(tmp_path / "patients.parquet"))
+    after = {r.id: r.p_deceased for r in S.survival_risk_scores(spark, str(tmp_path)).collect()}
+    assert after[changed] == pytest.approx(before[changed].p_deceased, abs=1e-6)
+    assert any(abs(after[i] - before[i].p_deceased) > 1e-6 for i in after)
