@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import stored
-from ledgerlens.llm.words import split_words
+from ledgerlens.llm.words import split_words, type_of
 
 PUNCTUATION = b".,;:!?\"'()[]#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
@@ -217,26 +217,27 @@ def fit_quality_model(
 
     def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = [text_view(t.as_py()) for t in batch.column(0)]
-            meta = zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)))
-            flags = pa.list_(pa.string())
+            seen = [text_view(t.as_py()) for t in batch.column(1)]
+            meta = zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))
+            flags = pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([list(map(str, known_words(vocabulary, words))) for words, _ in seen], flags),
+                    batch.column(0),
+                    pa.array([known_words(vocabulary, words) for words, _ in seen], flags),
                     pa.array(list(spread_shapes(np.array([shapes for _, shapes in seen]))), pa.list_(pa.float64())),
-                    pa.array([list(map(str, metadata_view(*m))) for m in meta], flags),
-                    batch.column(4),
-                    batch.column(5),
+                    pa.array([metadata_view(*m) for m in meta], flags),
                 ],
-                names=["words", "shapes", "flags", "good", "apart"],
+                names=["doc_id", "words", "shapes", "flags"],
             )
 
-    marked = docs.select("doc_id", "text", "source", "lang", F.col("n_chars").cast("long").alias("n_chars")).join(marks, "doc_id", "left")
-    apart = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit("apart")), F.lit(5)) == 0, F.lit(False)).alias("apart")
-    rows = marked.select("text", "source", "lang", "n_chars", "good", apart).mapInArrow(
-        views, "words array<string>, shapes array<double>, flags array<string>, good double, apart boolean"
+    # Labels join what is left of a text, as the texts themselves would be shuffled whole.
+    rows = docs.select("doc_id", "text", "source", "lang", F.col("n_chars").cast("long")).mapInArrow(
+        views, f"doc_id {type_of(docs, 'doc_id')}, words array<int>, shapes array<double>, flags array<int>"
     )
+    apart = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit("apart")), F.lit(5)) == 0, F.lit(False))
+    rows = rows.join(marks, "doc_id", "left").withColumn("apart", apart)
     for source, size in (("words", max(len(vocabulary), 1)), ("flags", METADATA_FLAGS)):
+        rows = rows.withColumn(source, F.col(source).cast("array<string>"))
         names = [str(i) for i in range(size)]
         rows = CountVectorizerModel.from_vocabulary(names, inputCol=source, outputCol=f"{source}_vector").transform(rows)
     rows = rows.withColumn("shapes_vector", array_to_vector("shapes"))
