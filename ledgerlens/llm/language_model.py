@@ -7,8 +7,9 @@ word less, at a price: from a pair to its last word, from a word to the root.
 The root knows every word.  One pass over a text follows the arcs and adds
 up their log-probabilities.
 
-No machine holds the whole automaton.  Documents form blocks of bounded size.
-Each block counts its own words, pairs and triples; counts of the same one meet
+No machine holds the whole automaton.  Documents form blocks of bounded size,
+which keep numbers in place of words, so that texts are split once and never
+shuffled.  Each block counts its own words, pairs and triples; counts of the same one meet
 in one bucket, which sums them over all blocks and sends the totals back.  A
 block thus gets just the part of the automaton that its texts can reach.  A
 pair or triple counts once a block before anything is shuffled, so frequent words do not
@@ -17,11 +18,14 @@ pile up.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,20 +50,10 @@ class Block:
     triple_of: np.ndarray  # for each inner token, its triple with the pair before
 
     @classmethod
-    def of(cls, texts: pa.ChunkedArray) -> Block:
-        numbering = Numbering()
-        parts = []
-        for text in texts:
-            words = split_words(text.as_py())
-            words.append(END)
-            parts.append(numbering.ids(words))
-        hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in numbering), np.uint64, len(numbering))
-        order = np.argsort(hashes)
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        tokens = place[np.concatenate(parts)]
-        hashes = hashes[order]
-        end = place[numbering[END]]
+    def of(cls, tokens: np.ndarray, hashes: np.ndarray) -> Block:
+        """From a stream of numbers and the hash of the word that each number stands for."""
+        hashes, tokens = in_order(hashes, tokens)
+        end = np.searchsorted(hashes, np.uint64(xxhash.xxh3_64_intdigest(END)))
         before = np.concatenate([[end], tokens[:-1]])  # every text starts where one ended
         codes, pair_of = np.unique(before * len(hashes) + tokens, return_inverse=True)
         first, second = np.divmod(codes, len(hashes))
@@ -68,8 +62,7 @@ class Block:
         codes, triple_of = np.unique(np.roll(pair_of, 1)[inner] * len(hashes) + tokens[inner], return_inverse=True)
         first, second = np.divmod(codes, len(hashes))
         triples, triple_of = in_order(mixed(pairs[first] * np.uint64(3) + mixed(hashes[second])), triple_of)
-        ends = np.cumsum([len(p) for p in parts]) - 1
-        return cls(tokens, ends, hashes, pairs, pair_of, inner, triples, triple_of)
+        return cls(tokens, np.flatnonzero(tokens == end), hashes, pairs, pair_of, inner, triples, triple_of)
 
 
 def in_order(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,16 +80,50 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def byte_planes(values: np.ndarray) -> bytes:
-    """All first bytes of 64-bit numbers before all second ones: the high bytes are mostly zero and compress."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def packed(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with all first bytes before all second ones, as the high bytes are mostly zero."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked(value: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(value), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
-def from_planes(packed: pa.ChunkedArray) -> list[np.ndarray]:
-    """The numbers of each packed value."""
-    return [
-        np.ascontiguousarray(np.frombuffer(p.as_py(), np.uint8).reshape(8, -1).T).view("<u8").ravel() for p in packed
-    ]
+def one_list(rows: list[pa.RecordBatch], column: int) -> pa.ListArray:
+    """The column's values in all ``rows`` as a single list."""
+    values = pa.concat_arrays([r.column(column) for r in rows])
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def numbered_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A row for about ``block_bytes`` of text each, from columns id, training and text."""
+
+    def block() -> pa.RecordBatch:
+        hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in numbering), np.uint64, len(numbering))
+        numbers = [pa.array([packed(part)], pa.binary()) for part in (np.concatenate(streams), hashes)]
+        return pa.RecordBatch.from_arrays(
+            [one_list(rows, 0), one_list(rows, 1), *numbers, pa.array([size], pa.int64())],
+            names=["ids", "training", "tokens", "hashes", "size"],
+        )
+
+    numbering, streams, rows, size = Numbering(), [], [], 0
+    for batch in batches:
+        start = 0
+        sizes = pc.fill_null(pc.binary_length(batch.column(2)), 0).to_pylist()
+        for i, (text, length) in enumerate(zip(batch.column(2), sizes), 1):
+            words = split_words(text.as_py())
+            words.append(END)
+            streams.append(numbering.ids(words))
+            size += length
+            if size >= block_bytes or i == len(batch):
+                rows.append(batch.slice(start, i - start))
+                start = i
+            if size >= block_bytes:
+                yield block()
+                numbering, streams, rows, size = Numbering(), [], [], 0
+    if rows:
+        yield block()
 
 
 def bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -162,40 +189,47 @@ def score_texts(
     empty texts are a single end token.  Null or repeated ids keep a row each.
     Without training rows every token is unseen.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // block_bytes
-    buckets = parts = 1 + blocks // 2  # tasks stay small, however few partitions the session asks for
-    rows = docs.select(
-        id_column, "text", F.coalesce(training, F.lit(False)).alias("training")
-    ).withColumn("block", F.pmod(F.xxhash64(id_column, "text"), F.lit(blocks)))
-
-    def count(table: pa.Table) -> pa.Table:
-        block = Block.of(table["text"])
-        taught = np.repeat(table["training"].to_numpy(zero_copy_only=False), np.diff(block.ends, prepend=-1))
-        made = []
-        for order, keys, seen in (
-            (WORD, block.words, block.tokens[taught]),
-            (PAIR, block.pairs, block.pair_of[taught]),
-            (TRIPLE, block.triples, block.triple_of[taught[block.inner]]),
-        ):
-            counts = np.bincount(seen, minlength=len(keys))
-            edges = bucket_edges(keys, buckets)
-            for bucket, (a, b) in enumerate(zip(edges, edges[1:])):
-                if b > a:
-                    made.append((order, bucket, table["block"][0].as_py(), byte_planes(np.diff(keys[a:b], prepend=np.uint64(0))), byte_planes(counts[a:b])))
-        return pa.Table.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*made), (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
-            names=["gram", "bucket", "block", "keys", "counts"],
-        )
+    id_type = type_of(docs, id_column)
+    rows = docs.select(id_column, F.coalesce(training, F.lit(False)).alias("training"), "text")
+    blocks = stored(
+        rows.mapInArrow(
+            lambda batches: numbered_blocks(batches, block_bytes),
+            f"ids array<{id_type}>, training array<boolean>, tokens binary, hashes binary, size long",
+        ).withColumn("block", F.monotonically_increasing_id())
+    )
+    size = blocks.agg(F.sum("size")).first()[0] or 0
+    buckets = parts = 1 + size // (2 * block_bytes)  # tasks stay small, however few partitions the session asks for
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
+            block = Block.of(*(unpacked(row[name][0].as_py()) for name in ("tokens", "hashes")))
+            taught = row["training"][0].values.to_numpy(zero_copy_only=False)
+            taught = np.repeat(taught, np.diff(block.ends, prepend=-1))
+            made = []
+            for order, keys, seen in (
+                (WORD, block.words, block.tokens[taught]),
+                (PAIR, block.pairs, block.pair_of[taught]),
+                (TRIPLE, block.triples, block.triple_of[taught[block.inner]]),
+            ):
+                counts = np.bincount(seen, minlength=len(keys))
+                edges = bucket_edges(keys, buckets)
+                for bucket, (a, b) in enumerate(zip(edges, edges[1:])):
+                    if b > a:
+                        gaps = np.diff(keys[a:b], prepend=np.uint64(0))
+                        made.append((order, bucket, row["block"][0].as_py(), packed(gaps), packed(counts[a:b])))
+            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*made), kinds)], names=["gram", "bucket", "block", "keys", "counts"]
+            )
 
     def total(table: pa.Table) -> pa.Table:
         """Sum equal keys over all blocks; each block gets the sums in the order of its keys."""
-        parts_of = [np.cumsum(gaps, dtype=np.uint64) for gaps in from_planes(table["keys"])]
-        counts = np.concatenate(from_planes(table["counts"]))
+        parts_of = [np.cumsum(unpacked(gaps.as_py()), dtype=np.uint64) for gaps in table["keys"]]
+        counts = np.concatenate([unpacked(part.as_py()) for part in table["counts"]])
         distinct, place = np.unique(np.concatenate(parts_of), return_inverse=True)
         sums = np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.int64)
         ends = np.cumsum([len(part) for part in parts_of])
-        back = [byte_planes(part) for part in np.split(sums[place], ends[:-1])]
+        back = [packed(part) for part in np.split(sums[place], ends[:-1])]
         n = len(table)
         return pa.Table.from_arrays(
             [
@@ -210,9 +244,7 @@ def score_texts(
         )
 
     sums = stored(
-        rows.repartition(parts, "block")
-        .groupBy("block")
-        .applyInArrow(count, "gram int, bucket long, block long, keys binary, counts binary")
+        blocks.mapInArrow(count, "gram int, bucket long, block long, keys binary, counts binary")
         .repartition(parts, "gram", "bucket")
         .groupBy("gram", "bucket")
         .applyInArrow(total, "gram int, bucket long, block long, sums binary, tokens long, distinct long")
@@ -220,10 +252,10 @@ def score_texts(
     seen = sums.where(F.col("gram") == WORD).agg(F.sum("tokens"), F.sum("distinct")).first()
     train_tokens, distinct = seen[0] or 0, seen[1] or 0
 
-    def score(texts: pa.Table, sums: pa.Table) -> pa.Table:
-        block = Block.of(texts["text"])
+    def score(row: pa.Table, sums: pa.Table) -> pa.Table:
+        block = Block.of(*(unpacked(row[name][0].as_py()) for name in ("tokens", "hashes")))
         ordered = sums.sort_by([("gram", "ascending"), ("bucket", "ascending")])
-        counts = np.concatenate(from_planes(ordered["sums"])).astype(np.int64)
+        counts = np.concatenate([unpacked(part.as_py()) for part in ordered["sums"]]).astype(np.int64)
         by_order = np.split(counts, np.cumsum([len(block.words), len(block.pairs)]))
         automaton = BackoffAutomaton(*by_order, train_tokens, distinct, strength)
         starts = np.concatenate([[0], block.ends[:-1] + 1])
@@ -234,15 +266,15 @@ def score_texts(
             "score": automaton.walk(block),
         }
         sums_of = {name: pa.array(np.add.reduceat(values, starts)) for name, values in by_token.items()}
-        return pa.Table.from_arrays([texts[id_column], texts["training"], *sums_of.values()], names=[id_column, "training", *sums_of])
+        return pa.Table.from_arrays([row["ids"][0].values, row["training"][0].values, *sums_of.values()], names=[id_column, "training", *sums_of])
 
     scored = (
-        rows.repartition(parts, "block")
+        blocks.repartition(parts, "block")
         .groupBy("block")
         .cogroup(sums.select("block", "gram", "bucket", "sums").repartition(parts, "block").groupBy("block"))
         .applyInArrow(
             score,
-            f"`{id_column}` {type_of(docs, id_column)}, training boolean, n_tokens long, n_known long,"
+            f"`{id_column}` {id_type}, training boolean, n_tokens long, n_known long,"
             " base_score double, score double",
         )
     )
