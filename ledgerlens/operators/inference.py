@@ -20,6 +20,7 @@ from ledgerlens.functions.distributions import (
     student_t_two_sided_p,
 )
 from ledgerlens.operators.profiling import missing_as_null
+from ledgerlens.operators.skew import spread_join
 
 
 def weighted_proportion(df: DataFrame, pct: str, weight: str, by: Sequence[str] = ()) -> DataFrame:
@@ -113,79 +114,112 @@ def normal_fit(df: DataFrame, col: str, points: int = 100, by: Sequence[str] = (
     return grid.select(*by, F.col("point").cast("int"), "x", dens.alias("density"), "mean", "sd")
 
 
-def entity_totals(df: DataFrame, entity: str, value: str) -> DataFrame:
-    """Per entity: payment count N, total and average."""
-    return df.groupBy(entity).agg(
+def beside_group(rows: DataFrame, stats: DataFrame, by: Sequence[str], apart: str) -> DataFrame:
+    """Each row with the numbers that ``stats`` has for its group; a null in ``by`` is a group too.
+
+    Rows of a large group are dealt to many tasks by ``apart``.
+    """
+    measures = [c for c in stats.columns if c not in by]
+    if not by:
+        found = stats.first()
+        return rows.withColumns({c: F.lit(found[c]).cast("double") for c in measures})
+    group = F.struct(*by).alias("_group")
+    return spread_join(rows.select("*", group), stats.select(group, *measures), ["_group"], [apart]).drop("_group")
+
+
+def entity_totals(df: DataFrame, entity: str, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per entity and group of ``by``: payment count N, total and average."""
+    return df.groupBy(*by, entity).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(value).cast("double").alias("total"),
     ).withColumn("average", F.col("total") / F.col("n"))
 
 
-def _population(df: DataFrame, value: str) -> tuple[float, float]:
-    mu, var = df.agg(F.avg(value), F.var_pop(value)).first()
-    return mu, var
+def _population(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    return df.groupBy(*by).agg(
+        F.avg(value).cast("double").alias("mu"), F.var_pop(value).alias("var")
+    )
+
 
+def total_moments(df: DataFrame, entity: str, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Spread of entity totals and averages per count N beside N mu, sqrt(N var) and sqrt(var / N).
 
-def total_moments(df: DataFrame, entity: str, value: str) -> DataFrame:
-    """Spread of entity totals and averages per count N beside N mu, sqrt(N var) and sqrt(var / N)."""
-    mu, var = _population(df, value)
-    per = entity_totals(df, entity, value)
+    With ``by``, mu and var are those of the group.
+    """
     n = F.col("n")
-    return per.groupBy("n").agg(
+    per = entity_totals(df, entity, value, by).groupBy(*by, "n").agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg("total").alias("mean_total"),
         F.stddev_pop("total").alias("sd_total"),
         F.avg("average").alias("mean_average"),
         F.stddev_pop("average").alias("sd_average"),
-    ).select(
-        "n", "customers", "mean_total", "sd_total", "mean_average", "sd_average",
-        (n * mu).alias("expected_total"),
-        F.sqrt(n * var).alias("expected_sd_total"),
-        F.sqrt(var / n).alias("expected_sd_average"),
+    )
+    return beside_group(per, _population(df, value, by), by, "n").select(
+        *by, "n", "customers", "mean_total", "sd_total", "mean_average", "sd_average",
+        (n * F.col("mu")).alias("expected_total"),
+        F.sqrt(n * F.col("var")).alias("expected_sd_total"),
+        F.sqrt(F.col("var") / n).alias("expected_sd_average"),
     )
 
 
-def exceedance_probability(df: DataFrame, entity: str, value: str, threshold: float) -> DataFrame:
-    """Observed share of entities with total above ``threshold`` per N, beside the normal approximation."""
-    mu, var = _population(df, value)
-    per = entity_totals(df, entity, value)
-    z = (F.lit(float(threshold)) - F.col("n") * mu) / F.sqrt(F.col("n") * var)
-    return per.groupBy("n").agg(
+def exceedance_probability(
+    df: DataFrame, entity: str, value: str, threshold: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """Observed share of entities with total above ``threshold`` per N, beside the normal approximation.
+
+    With ``by``, the approximation uses the moments of the group; it is null where all values are equal.
+    """
+    per = entity_totals(df, entity, value, by).groupBy(*by, "n").agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg((F.col("total") > threshold).cast("double")).alias("observed_share"),
-    ).withColumn("normal_probability", normal_upper_tail(z))
+    )
+    z = F.try_divide(F.lit(float(threshold)) - F.col("n") * F.col("mu"), F.sqrt(F.col("n") * F.col("var")))
+    return beside_group(per, _population(df, value, by), by, "n").withColumn("z", z).select(
+        *by, "n", "customers", "observed_share",
+        F.when(F.col("z").isNotNull(), normal_upper_tail(F.col("z"))).alias("normal_probability"),
+    )
 
 
 def interval_coverage(
-    df: DataFrame, groups: list[Column], flag: Column, truth: float, z: float = Z_975
+    df: DataFrame, groups: list[Column], flag: Column, truth: float, z: float = Z_975, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Share of groups whose Wald interval for the flag rate contains ``truth``, ends included."""
-    per = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.avg(flag.cast("double")).alias("p"))
+    """Share of groups whose Wald interval for the flag rate contains ``truth``, ends included.
+
+    With ``by``, a row for each of its values, over the groups within.
+    """
+    per = df.groupBy(*by, *groups).agg(F.count(F.lit(1)).alias("n"), F.avg(flag.cast("double")).alias("p"))
     lo, hi = wald_interval(F.col("p"), F.col("n"), z)
     covered = ((lo <= truth) & (hi >= truth)).cast("long")
-    return per.agg(
+    return per.groupBy(*by).agg(
         F.count(F.lit(1)).alias("groups"),
         F.sum(covered).alias("covered"),
     ).withColumn("coverage", F.col("covered") / F.col("groups"))
 
 
-def gaussian_score(df: DataFrame, id_col: str, x: str, y: str) -> DataFrame:
-    """Fit a 2-D Gaussian (mean, sample covariance); give each row its density and score -inv(S) d."""
-    d = missing_as_null(df.select(id_col, x, y), [x, y]).filter(F.col(x).isNotNull() & F.col(y).isNotNull())
-    mx, my, sxx, syy, sxy = d.agg(
-        F.avg(x), F.avg(y), F.var_samp(x), F.var_samp(y), F.covar_samp(x, y)
-    ).first()
-    det = sxx * syy - sxy * sxy
-    ixx, iyy, ixy = syy / det, sxx / det, -sxy / det
-    dx, dy = F.col(x) - mx, F.col(y) - my
+def gaussian_score(df: DataFrame, id_col: str, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """Fit a 2-D Gaussian (mean, sample covariance); give each row its density and score -inv(S) d.
+
+    With ``by``, each group has a fit of its own.  Where all points of a fit lie on a line, the results are null.
+    """
+    d = missing_as_null(df.select(*by, id_col, x, y), [x, y]).filter(F.col(x).isNotNull() & F.col(y).isNotNull())
+    fit = d.groupBy(*by).agg(
+        F.avg(x).alias("_mx"),
+        F.avg(y).alias("_my"),
+        F.var_samp(x).alias("_sxx"),
+        F.var_samp(y).alias("_syy"),
+        F.covar_samp(x, y).alias("_sxy"),
+    )
+    det = F.col("_sxx") * F.col("_syy") - F.col("_sxy") * F.col("_sxy")
+    fit = fit.withColumn("_det", F.when(det > 0, det))
+    ixx, iyy, ixy = F.col("_syy") / F.col("_det"), F.col("_sxx") / F.col("_det"), -F.col("_sxy") / F.col("_det")
+    dx, dy = F.col(x) - F.col("_mx"), F.col(y) - F.col("_my")
     quad = dx * dx * ixx + 2 * dx * dy * ixy + dy * dy * iyy
-    sx = -(ixx * dx + ixy * dy)
-    sy = -(ixy * dx + iyy * dy)
-    return d.select(
+    return beside_group(d, fit, by, id_col).select(
+        *by,
         F.col(id_col),
-        (F.exp(-quad / 2) / (2 * math.pi * math.sqrt(det))).alias("density"),
-        sx.alias("score_x"),
-        sy.alias("score_y"),
+        (F.exp(-quad / 2) / (2 * math.pi * F.sqrt("_det"))).alias("density"),
+        (-(ixx * dx + ixy * dy)).alias("score_x"),
+        (-(ixy * dx + iyy * dy)).alias("score_y"),
     ).withColumns(
         {
             "magnitude": F.sqrt(F.col("score_x") ** 2 + F.col("score_y") ** 2),
