@@ -52,6 +52,44 @@ def matchup_features(pairs: DataFrame, matches: DataFrame, signed: list[str] = D
     return p.select("group_name", "home_team", "away_team", source.alias("source"), *feats)
 
 
+def record_differences(matches: DataFrame) -> DataFrame:
+    """The home team's record before each match less the away team's, under the names of ``DIF_COLUMNS``.
+
+    A record counts the matches with a result on earlier days.  A team's
+    matches are first summed by day, so a window over one team is as long as its
+    calendar at most.  Repeated rows count once; an unknown team, or a match
+    without a date, has an empty record.
+    """
+    games = matches.select(
+        "match_id", "match_date", "home_team", "away_team", "status", "home_goals", "away_goals", "wcm"
+    ).distinct()
+
+    def side(team: str, won: int, scored: str, conceded: str) -> DataFrame:
+        played = F.col("status").isNotNull()
+        results = [played, F.col("status") == won, F.col("status") == 4 - won, F.col("status") == 2]
+        goals = [F.when(played, F.col(c)) for c in (scored, conceded)]
+        numbers = [F.when(c, 1) for c in results] + goals
+        in_cup = [F.when(F.col("wcm") == 1, n) for n in numbers]
+        named = [F.coalesce(n, F.lit(0)).cast("double").alias(c) for n, c in zip(numbers + in_cup, DIF_COLUMNS)]
+        return games.select(F.col(team).alias("team"), "match_date", *named)
+
+    sides = side("home_team", 1, "home_goals", "away_goals").unionByName(side("away_team", 3, "away_goals", "home_goals"))
+    days = sides.where("match_date is not null").groupBy("team", "match_date").agg(*[F.sum(c).alias(c) for c in DIF_COLUMNS])
+    earlier = Window.partitionBy("team").orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
+    records = days.select("team", "match_date", F.struct(*[F.sum(c).over(earlier).alias(c) for c in DIF_COLUMNS]).alias("record"))
+
+    def of(team: str, name: str) -> DataFrame:
+        return records.select(F.col("team").alias(team), "match_date", F.col("record").alias(name))
+
+    both = games.join(of("home_team", "home"), ["home_team", "match_date"], "left").join(
+        of("away_team", "away"), ["away_team", "match_date"], "left"
+    )
+    nothing = F.lit(0.0)
+    return both.select(
+        "match_id", *[(F.coalesce(f"home.{c}", nothing) - F.coalesce(f"away.{c}", nothing)).alias(c) for c in DIF_COLUMNS]
+    )
+
+
 def head_to_head_rates(pairs: DataFrame, matches: DataFrame) -> DataFrame:
     """Shares of home win, draw and away win over all meetings of each pair, either orientation."""
     played = matches.filter(F.col("status").isNotNull())

@@ -8,21 +8,27 @@ job's result as a DataFrame.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.time import utc_instant
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import validation as V
+from ledgerlens.operators.summaries import category_reports, daily_summaries
 from ledgerlens.plans import messages
 from ledgerlens.plans.messages import baseline, decoded_transactions, fraud_alerts, raw_messages
 from ledgerlens.session import checkpoint_root, scratch_path, use_utc
 from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import PAYMENTS, read_table
 from ledgerlens.streaming import jobs as S
+from ledgerlens.streaming.health import read_topic_health, start_topic_health
 from ledgerlens.streaming.publish import TOPICS, read_published, start_publishing, topic_records
 from ledgerlens.streaming.topic import TopicSource, flush_open_windows
 
+RESTATED_NIGHTS = 90
+
 
 def _shared_window(spark: SparkSession, base: str, as_of=R.AS_OF) -> DataFrame:
     """Distinct payments of the window, projected and checkpointed once for all reports."""
@@ -52,6 +58,20 @@ def commission_analysis_reports(spark: SparkSession, base: str) -> DataFrame:
     return sinks.write_reports(spark, R.commission_reports(tx), target, R.AS_OF)
 
 
+def report_restatement(spark: SparkSession, base: str) -> DataFrame:
+    """The category report of the last ninety nights as each night's run saw it, beside what it missed.
+
+    Payments are read once, into daily summaries; every night merges those of its window.
+    """
+    use_utc(spark)
+    columns = ["transaction_id", "timestamp", "created_at", "customer_id", "merchant_category", "amount", "commission_amount"]
+    tx = R.distinct_payments(read_table(spark, base, "payments").select(columns))
+    summaries = sinks.write_table(spark, daily_summaries(tx), "daily_summaries")
+    last = utc_instant(R.AS_OF).date()
+    reports = category_reports(summaries, str(last - timedelta(days=RESTATED_NIGHTS - 1)), str(last))
+    return sinks.replace_nights(spark, reports, scratch_path(spark, "restated_reports"))
+
+
 def valid_payments(raw: DataFrame) -> DataFrame:
     """Decoded valid records with load time (broker time) and partition date."""
     v = V.validated_messages(raw).filter(F.size("errors") == 0)
@@ -119,6 +139,18 @@ def payment_consumer_stream(spark: SparkSession, base: str) -> DataFrame:
     return S.read_dead_letters(spark, out["errors"])
 
 
+def topic_health(spark: SparkSession, base: str) -> DataFrame:
+    """Records, invalid records, redeliveries and delay of the topic per five minutes, from a stream over its replay."""
+    use_utc(spark)
+
+    def run_once(source: TopicSource, root: str) -> None:
+        health = os.path.join(root, "health")
+        start_topic_health(spark, source, health, os.path.join(root, "checkpoint"), available_now=True).awaitTermination()
+
+    source = _replay(spark, base, run_once, windows=False)
+    return read_topic_health(spark, os.path.join(os.path.dirname(source.path), "health"))
+
+
 def fraud_detection_stream(spark: SparkSession, base: str) -> DataFrame:
     """The four fraud rules as streams over a replay of the topic; returns the alert feed."""
     use_utc(spark)

@@ -33,6 +33,11 @@ def matchup_features(spark: SparkSession, base: str) -> DataFrame:
     return ST.matchup_features(ST.round_robin_pairs(draw_table(spark, base)), matches_table(spark, base))
 
 
+def match_record_features(spark: SparkSession, base: str) -> DataFrame:
+    """The features that the match model trains on, rebuilt from earlier results so that new matches can be added."""
+    return ST.record_differences(matches_table(spark, base))
+
+
 def resolve_outcome(spark: SparkSession, base: str) -> DataFrame:
     pairs = ST.round_robin_pairs(draw_table(spark, base))
     return ST.resolve_outcome(ST.head_to_head_rates(pairs, matches_table(spark, base)))
@@ -178,3 +183,23 @@ UNION ALL SELECT 'accuracy', NULL, NULL, tp / n, CAST(n AS BIGINT) FROM tot
 UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(support) AS BIGINT) FROM f
 UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
                  sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT) FROM f"""
+
+_RECORD_NUMBERS = ["1", "CAST(result = 1 AS INT)", "CAST(result = 3 AS INT)", "CAST(result = 2 AS INT)", "coalesce(scored, 0)", "coalesce(conceded, 0)"]
+
+MATCH_RECORD_FEATURES_SQL = """
+WITH games AS (SELECT DISTINCT match_id, match_date, home_team, away_team, status, home_goals, away_goals, wcm FROM matches),
+results AS (
+  SELECT home_team AS team, match_date, status AS result, home_goals AS scored, away_goals AS conceded, wcm FROM games WHERE status IS NOT NULL
+  UNION ALL
+  SELECT away_team, match_date, 4 - status, away_goals, home_goals, wcm FROM games WHERE status IS NOT NULL
+), sides AS (
+  SELECT match_id, match_date, home_team AS team, 1 AS sign FROM games UNION ALL SELECT match_id, match_date, away_team, -1 FROM games
+)
+SELECT match_id,
+""" + ",\n".join(
+    f"  CAST(coalesce(sum(sign * {number}) FILTER (WHERE {kept}), 0) AS DOUBLE) AS {name}"
+    for (kept, number), name in zip(
+        [(kept, number) for kept in ("r.team IS NOT NULL", "wcm = 1") for number in _RECORD_NUMBERS], _DIFS
+    )
+) + """
+FROM sides s LEFT JOIN results r ON s.team = r.team AND r.match_date < s.match_date GROUP BY match_id"""

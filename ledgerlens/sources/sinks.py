@@ -53,6 +53,23 @@ def write_reports(
     return spark.createDataFrame(counts, "report string, row_count long")
 
 
+def replace_nights(spark: SparkSession, reports: DataFrame, path: str) -> DataFrame:
+    """Write ``reports`` of many nights (``as_of``) to one table, a partition for each, and read the table.
+
+    A night written before loses its old rows; nights that ``reports`` lacks stay.
+    """
+    run = F.date_format("as_of", "yyyyMMdd'T'HHmmss'Z'")
+    (
+        reports.withColumn(RUN_COLUMN, run)
+        .repartition(RUN_COLUMN)  # one file a night
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(RUN_COLUMN)
+        .parquet(path)
+    )
+    return spark.read.parquet(path).drop(RUN_COLUMN)
+
+
 def read_report(spark: SparkSession, target: str, name: str, as_of: str | datetime) -> DataFrame:
     return (
         spark.read.parquet(os.path.join(target, name))
