@@ -5,8 +5,8 @@
   p x p system is solved on the driver, so cost is one scan at any row count.
 * Logistic regression runs Newton's method: each step is one aggregate pass
   for the gradient and Hessian.
-* Nearest neighbours use an exact grid search (bucketed joins with a radius
-  that doubles only for unresolved queries) or, approximately, MLlib's LSH.
+* Nearest neighbours are found approximately by MLlib's LSH; the exact search
+  is in ``neighbours``.
 * Trees, forests, boosting and the multilayer perceptron are MLlib estimators.
 * Kernel models use random Fourier features (Rahimi and Recht, 2007) in front
   of a linear model, which keeps training distributed.
@@ -31,6 +31,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.neighbours import knn_candidates
 from ledgerlens.session import checkpoint_root
 
 # ---------------------------------------------------------------------------
@@ -142,69 +143,6 @@ def logistic_newton(
 # Nearest neighbours
 
 
-def _cells(coords: list[Column], width: float) -> list[Column]:
-    return [F.floor(c / width).cast("long") for c in coords]
-
-
-def knn_candidates(
-    queries: DataFrame, refs: DataFrame, coords: list[str], k: int, metric: str = "euclidean"
-) -> DataFrame:
-    """Exact k nearest reference rows per query: (qid, rid, dist, y) with rank 1..k.
-
-    ``queries`` has ``qid`` and the coordinates; ``refs`` has ``rid``, ``y`` and
-    the coordinates.  A query is resolved at radius r once at least k
-    references lie within r (then no closer reference can be missing); the
-    search joins on grid cells of width r (the query's cell and its
-    neighbours) and doubles r only for unresolved queries.  Ties in distance
-    go to the smaller reference id.
-    """
-    spark = queries.sparkSession
-    checkpoint_root(spark)
-    dims = len(coords)
-    stats = refs.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(coords)],
-                     *[F.max(c).alias(f"hi{i}") for i, c in enumerate(coords)], F.count(F.lit(1)).alias("n")).first()
-    n = stats["n"]
-    if n == 0:
-        return spark.createDataFrame([], "qid long, rid long, dist double, y double, rank int")
-    # with fewer than k references, every reference is a neighbour
-    k = min(k, n)
-    span = max(max(stats[f"hi{i}"] - stats[f"lo{i}"] for i in range(dims)), 1e-9)
-    # start where a uniform spread would put about 2k references in a query's cube
-    radius = max(span * (2.0 * k / n) ** (1.0 / dims) / 2.0, span * 1e-6)
-    offsets = [[]]
-    for _ in range(dims):
-        offsets = [o + [d] for o in offsets for d in (-1, 0, 1)]
-    pending = queries.select("qid", *coords)
-    resolved = []
-    while True:
-        qcells = _cells([F.col(c) for c in coords], radius)
-        q = pending.select(
-            "qid", *[F.col(c).alias(f"q_{c}") for c in coords],
-            F.explode(F.array(*[F.array(*[qcells[i] + o[i] for i in range(dims)]) for o in offsets])).alias("cell"),
-        )
-        r = refs.select("rid", "y", *[F.col(c).alias(f"r_{c}") for c in coords],
-                        F.array(*_cells([F.col(c) for c in coords], radius)).alias("cell"))
-        diffs = [F.col(f"q_{c}") - F.col(f"r_{c}") for c in coords]
-        if metric == "manhattan":
-            dist = sum(F.abs(x) for x in diffs)
-        else:
-            dist = F.sqrt(sum(x * x for x in diffs))
-        pairs = q.join(r, "cell").select("qid", "rid", "y", dist.alias("dist")).filter(F.col("dist") <= radius)
-        w = Window.partitionBy("qid").orderBy("dist", "rid")
-        ranked = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).checkpoint(eager=True)
-        counts = ranked.groupBy("qid").agg(F.max("rank").alias("m"))
-        done_ids = counts.filter(F.col("m") >= k).select("qid")
-        resolved.append(ranked.join(done_ids, "qid"))
-        pending = pending.join(done_ids, "qid", "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        radius *= 2
-    out = resolved[0]
-    for part in resolved[1:]:
-        out = out.unionByName(part)
-    return out.select("qid", "rid", "dist", "y", F.col("rank").cast("int"))
-
-
 def knn_predict(neighbours: DataFrame, k: int, weights: str = "uniform") -> DataFrame:
     """Mean of the first k neighbours' targets; with distance weights an exact match takes all weight."""
     top = neighbours.filter(F.col("rank") <= k)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import models as MD
 from ledgerlens.operators import profiling as PR
 from ledgerlens.operators import selection as SE
+from ledgerlens.operators.neighbours import knn_candidates
 from ledgerlens.plans.matches import matches_table
 from ledgerlens.plans.patients import patients_table
 from ledgerlens.plans.rentals import rentals_table
@@ -70,7 +71,7 @@ def _knn_sides(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 
 def knn_regression(spark: SparkSession, base: str) -> DataFrame:
     queries, refs = _knn_sides(spark, base)
-    nb = MD.knn_candidates(queries, refs, KNN_COORDS, k=5)
+    nb = knn_candidates(queries, refs, KNN_COORDS, k=5)
     return MD.knn_predict(nb, 5).select(F.col("qid").alias("id"), "prediction")
 
 

@@ -25,6 +25,7 @@ from ledgerlens.operators import ratings as RT
 from ledgerlens.operators import selection as SE
 from ledgerlens.operators import standings as ST
 from ledgerlens.operators.imputation import impute_multilabel
+from ledgerlens.operators.neighbours import knn_candidates
 from ledgerlens.operators.profiling import missing_as_null
 from ledgerlens.operators.recommend import fit_rating_factors, predicted_ratings, recommend_items
 from ledgerlens.plans.matches import draw_table, matches_table
@@ -451,7 +452,7 @@ def _scale_ratings(train: DataFrame, df: DataFrame) -> DataFrame:
 
 
 def _knn_scores(train: DataFrame, test: DataFrame, metric: str) -> DataFrame:
-    nb = MD.knn_candidates(
+    nb = knn_candidates(
         test.select(F.col("id").alias("qid"), *RATING_FEATURES),
         train.select(F.col("id").alias("rid"), F.col("label").alias("y"), *RATING_FEATURES),
         RATING_FEATURES, k=10, metric=metric,

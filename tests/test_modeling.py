@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.distributions import f_upper_tail, student_t_two_sided_p
 from ledgerlens.operators import inference as I
 from ledgerlens.operators import models as MD
+from ledgerlens.operators.neighbours import knn_candidates
 from ledgerlens.plans import modeling as MO
 from tests.frames import assert_matches_sql
 
@@ -77,9 +78,9 @@ def test_knn_handles_duplicates_and_few_references(spark):
     # made-up points: one query, three references, two at the same distance
     refs = spark.createDataFrame([(1, 10.0, 0.0, 0.0), (2, 20.0, 1.0, 0.0), (3, 30.0, -1.0, 0.0)], "rid long, y double, a double, b double")
     q = spark.createDataFrame([(7, 0.0, 0.0)], "qid long, a double, b double")
-    nb = MD.knn_candidates(q, refs, ["a", "b"], k=2).orderBy("rank").collect()
+    nb = knn_candidates(q, refs, ["a", "b"], k=2).orderBy("rank").collect()
     assert [r["rid"] for r in nb] == [1, 2]
-    nb5 = MD.knn_candidates(q, refs, ["a", "b"], k=5).collect()
+    nb5 = knn_candidates(q, refs, ["a", "b"], k=5).collect()
     assert len(nb5) == 3
 
 
@@ -87,7 +88,7 @@ def test_knn_approx_bound(spark, sf001):
     approx = {r["id"]: r["prediction"] for r in MO.knn_regression_approx(spark, sf001).collect()}
     queries, refs = MO._knn_sides(spark, sf001)
     assert set(approx) == {r["qid"] for r in queries.collect()}
-    exact10 = MD.knn_candidates(queries, refs, MO.KNN_COORDS, k=10)
+    exact10 = knn_candidates(queries, refs, MO.KNN_COORDS, k=10)
     chosen = MD.knn_approx_candidates(queries, refs, MO.KNN_COORDS, k=5)
     ok = chosen.join(exact10.select("qid", "rid").withColumn("hit", F.lit(1)), ["qid", "rid"], "left")
     per = ok.groupBy("qid").agg(F.sum(F.coalesce("hit", F.lit(0))).alias("h")).collect()
