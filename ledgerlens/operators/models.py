@@ -1,8 +1,8 @@
 """Model fitting and scoring on Spark.
 
 * Linear models (least squares, ridge, lasso) are fitted from sufficient
-  statistics - n, sums, X'X and X'y - gathered in one aggregate pass; the
-  p x p system is solved on the driver, so cost is one scan at any row count.
+  statistics - n, means, X'X and X'y - gathered in two aggregate passes; the
+  p x p system is solved on the driver, so cost is two scans at any row count.
 * Logistic regression runs Newton's method: each step is one aggregate pass
   for the gradient and Hessian.
 * Nearest neighbours are found approximately by MLlib's LSH; the exact search
@@ -39,25 +39,22 @@ from ledgerlens.session import checkpoint_root
 
 
 def gram(df: DataFrame, features: list[str], label: str) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, float]:
-    """n, feature means, centred X'X, centred X'y and y mean, from one aggregate pass."""
+    """n, feature means, centred X'X, centred X'y and y mean.
+
+    A first pass takes the means and a second one sums products of deviations,
+    which keeps the digits of columns that vary little around a large value.
+    """
     p = len(features)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(label).alias("sy")]
-    aggs += [F.sum(c).alias(f"s{i}") for i, c in enumerate(features)]
-    aggs += [F.sum(F.col(features[i]) * F.col(label)).alias(f"xy{i}") for i in range(p)]
-    aggs += [
-        F.sum(F.col(features[i]) * F.col(features[j])).alias(f"xx{i}_{j}") for i in range(p) for j in range(i, p)
-    ]
-    row = df.select(*[F.col(c).cast("double") for c in features], F.col(label).cast("double")).agg(*aggs).first()
-    n = row["n"]
-    sx = np.array([row[f"s{i}"] for i in range(p)])
-    mx = sx / n
-    my = row["sy"] / n
-    xx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            xx[i, j] = xx[j, i] = row[f"xx{i}_{j}"] - n * mx[i] * mx[j]
-    xy = np.array([row[f"xy{i}"] - n * mx[i] * my for i in range(p)])
-    return n, mx, xx, xy, my
+    d = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)], F.col(label).cast("double").alias("y"))
+    names = [f"x{i}" for i in range(p)]
+    first = d.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in [*names, "y"]]).first()
+    off = {c: F.col(c) - F.lit(first[c]) for c in [*names, "y"]}
+    products = [F.sum(off[names[i]] * off["y"]).alias(f"xy{i}") for i in range(p)]
+    products += [F.sum(off[names[i]] * off[names[j]]).alias(f"xx{i}_{j}") for i in range(p) for j in range(i, p)]
+    row = d.agg(*products).first()
+    xx = np.array([[row[f"xx{min(i, j)}_{max(i, j)}"] for j in range(p)] for i in range(p)])
+    xy = np.array([row[f"xy{i}"] for i in range(p)])
+    return first["n"], np.array([first[c] for c in names]), xx, xy, first["y"]
 
 
 def _coefficients(features: list[str], intercept: float, beta: np.ndarray) -> list[tuple[str, float]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from ledgerlens.functions.time import utc_instant
 from ledgerlens.session import scratch_path
 
 RUN_COLUMN = "run"
+REPORTS_AT_ONCE = 4
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -37,19 +39,21 @@ def write_reports(
     """
     stamp = utc_instant(as_of)
     rid = run_id(stamp)
-    counts = []
-    for name, df in reports.items():
+
+    def write(name: str) -> tuple[str, int]:
         path = os.path.join(target, name)
         (
-            df.withColumn("created_at", F.lit(stamp))
+            reports[name].withColumn("created_at", F.lit(stamp))
             .withColumn(RUN_COLUMN, F.lit(rid))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(RUN_COLUMN)
             .parquet(path)
         )
-        n = spark.read.parquet(path).filter(F.col(RUN_COLUMN) == rid).count()
-        counts.append((name, n))
+        return name, spark.read.parquet(path).filter(F.col(RUN_COLUMN) == rid).count()
+
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:  # small reports leave room for others
+        counts = list(pool.map(write, reports))
     return spark.createDataFrame(counts, "report string, row_count long")
 
 
