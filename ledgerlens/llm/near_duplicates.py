@@ -110,8 +110,9 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     some_chain = chain_from(0)
     for i in range(1, count):
         some_chain = some_chain | chain_from(i)
+    # Spark takes exploded keys for as small as their fingerprints and would broadcast them.
     return (
-        stay.join(probe, "key")
+        stay.join(probe.hint("merge"), "key")
         .where(F.col("a") < F.col("b"))
         .where(some_chain)
         .where(F.bit_count(differ) <= max_bits)
@@ -132,15 +133,16 @@ def near_duplicate_groups(
     pairs.  Null and empty texts have fingerprint zero and are linked like any
     other.  A null id counts only where its whole group has no other; then
     ``component_id`` is null.  Repeated ids keep a row each.  An empty table
-    gives no rows.  Other columns are ignored.
+    gives no rows.  Other columns are ignored.  All joins are merge joins, so no
+    table that grows with ``docs`` passes through the driver.
     """
     prints = stored(fingerprints(docs, id_column, shingle_words))
     smallest = stored(prints.groupBy("fingerprint").agg(F.min(id_column).alias("first_id")))
     links = close_pairs(smallest.select("fingerprint"), max_bits)
     member = connected_components(links).select(F.col("node").alias("fingerprint"), "root")
     rooted = stored(
-        smallest.join(member, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+        smallest.join(member.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     )
     component = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_print = stored(rooted.join(component, "root").select("fingerprint", "component_id"))
-    return prints.join(of_print, "fingerprint").select(id_column, "fingerprint", "component_id")
+    of_print = stored(rooted.join(component.hint("merge"), "root").select("fingerprint", "component_id"))
+    return prints.join(of_print.hint("merge"), "fingerprint").select(id_column, "fingerprint", "component_id")

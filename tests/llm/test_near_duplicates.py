@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ledgerlens.llm.near_duplicates import close_pairs, near_duplicate_groups, simhash
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -65,3 +66,9 @@ def test_null_ids_and_empty_tables(spark):
     nulls = [r.component_id for r in near_duplicate_groups(rows).collect() if r.doc_id is None]
     assert sorted(nulls, key=str) == [3, None]
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_links_are_found_without_the_memory_of_the_driver(spark, tmp_path):
+    spark.range(50).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{tmp_path}/prints")
+    links = close_pairs(spark.read.parquet(f"{tmp_path}/prints"), 4)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
