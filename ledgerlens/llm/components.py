@@ -22,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours are linked to its smallest neighbour, then its smaller ones.
     Both keep components intact and turn each into a star within a
     logarithmic number of steps.  Rows between steps never outnumber the
-    links, and each step is one aggregate and one equi-join.
+    links, and each step is one aggregate and one merge join, which keeps them
+    out of the driver's memory.
     """
     edges = stored(
         links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
@@ -36,10 +37,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         smallest = both.groupBy("node").agg(F.least("node", F.min("near")).alias("least"))
         larger = (
-            both.where("near > node").join(smallest, "node").select(F.col("near").alias("hi"), F.col("least").alias("lo"))
+            both.where("near > node").join(smallest.hint("merge"), "node").select(F.col("near").alias("hi"), F.col("least").alias("lo"))
         ).distinct()
         smallest = larger.groupBy("hi").agg(F.min("lo").alias("least"))
-        smaller = larger.join(smallest, "hi").select(
+        smaller = larger.join(smallest.hint("merge"), "hi").select(
             F.when(F.col("lo") == F.col("least"), F.col("hi")).otherwise(F.col("lo")).alias("hi"),
             F.col("least").alias("lo"),
         )
