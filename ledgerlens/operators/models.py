@@ -5,8 +5,8 @@
   p x p system is solved on the driver, so cost is two scans at any row count.
 * Logistic regression runs Newton's method: each step is one aggregate pass
   for the gradient and Hessian.
-* Nearest neighbours are found approximately by MLlib's LSH; the exact search
-  is in ``neighbours``.
+* Nearest neighbours are found approximately by locality-sensitive hashing; the
+  exact search is in ``neighbours``.
 * Trees, forests, boosting and the multilayer perceptron are MLlib estimators.
 * Kernel models use random Fourier features (Rahimi and Recht, 2007) in front
   of a linear model, which keeps training distributed.
@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -158,48 +159,57 @@ def knn_predict(neighbours: DataFrame, k: int, weights: str = "uniform") -> Data
 def knn_approx_candidates(
     queries: DataFrame, refs: DataFrame, coords: list[str], k: int, tables: int = 8, seed: int = 42
 ) -> DataFrame:
-    """Approximate k nearest references from random-projection LSH similarity joins.
-
-    Bucket length and threshold start from the data's spread; both double for
-    queries with fewer than k candidates.  A query that is still open when the
-    threshold exceeds the spread lies far from the references, and is searched
-    exactly.  With fewer than k references, all of them are neighbours.
+    """Approximate k nearest references from locality-sensitive hashing.
+
+    Each hash table is a grid of cubes, turned and shifted at random; rows meet
+    in a common cube, so a query meets about as many references however many
+    there are.  The reach, half a cube's side, starts from the data's spread; it
+    doubles for queries with fewer than k references within it.  A query that is
+    still open when the reach exceeds the spread lies far from the references, and
+    is searched exactly.  With fewer than k references, all of them are
+    neighbours.  Points asked for repeatedly are searched once, and of references
+    at one point only the first k can matter.
     """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-
     checkpoint_root(queries.sparkSession)
-    qa = VectorAssembler(inputCols=coords, outputCol="features").transform(queries.select("qid", *coords))
-    ra = VectorAssembler(inputCols=coords, outputCol="features").transform(refs.select("rid", "y", *coords))
-    stats = refs.agg(*[F.stddev_pop(c).alias(c) for c in coords], F.count(F.lit(1)).alias("n")).first()
+    numbers = [F.col(c).cast("double").alias(c) for c in coords]
+    same_point = Window.partitionBy(*coords).orderBy("rid")
+    placed = refs.select("rid", "y", *numbers).withColumn("place", F.row_number().over(same_point))
+    known = placed.filter(F.col("place") <= k).drop("place").checkpoint(eager=True)
+    asked = queries.select("qid", *numbers)
+    stats = known.agg(*[F.stddev_pop(c).alias(c) for c in coords], F.count(F.lit(1)).alias("n")).first()
     if not stats["n"]:
         return knn_candidates(queries, refs, coords, k)
     k = min(k, stats["n"])
     scale = max(math.sqrt(sum((stats[c] or 0.0) ** 2 for c in coords)), 1e-9)
-    threshold = scale * (4.0 * k / max(stats["n"], 1)) ** (1.0 / len(coords))
-    pending = qa
+    reach = scale * (4.0 * k / stats["n"]) ** (1.0 / len(coords))
+    rng = np.random.default_rng(seed)
+    grids = [(np.linalg.qr(rng.normal(size=(len(coords),) * 2))[0], rng.uniform(size=len(coords))) for _ in range(tables)]
+
+    def cubes(side: float) -> Column:
+        """A key for the cube of each grid that the row lies in."""
+        keys = []
+        for i, (axes, shifts) in enumerate(grids):
+            along = [sum(F.col(c) * float(w) for c, w in zip(coords, axis)) for axis in axes]
+            keys.append(F.xxhash64(F.lit(i), *[F.floor(x / side + float(shift)) for x, shift in zip(along, shifts)]))
+        return F.explode(F.array(*keys))
+
+    pending = asked.select(*coords).distinct().checkpoint(eager=True)
     found = []
     while True:
-        lsh = BucketedRandomProjectionLSH(
-            inputCol="features", outputCol="hashes", bucketLength=threshold, numHashTables=tables, seed=seed
-        ).fit(ra)
-        joined = lsh.approxSimilarityJoin(pending, ra, threshold, distCol="dist").select(
-            F.col("datasetA.qid").alias("qid"), F.col("datasetB.rid").alias("rid"),
-            F.col("datasetB.y").alias("y"), "dist",
-        )
-        w = Window.partitionBy("qid").orderBy("dist", "rid")
-        ranked = joined.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-        ok = ranked.groupBy("qid").agg(F.max("rank").alias("m")).filter(F.col("m") >= k).select("qid")
-        found.append(ranked.join(ok, "qid").checkpoint(eager=True))
-        pending = pending.join(ok, "qid", "left_anti").checkpoint(eager=True)
-        threshold *= 2
-        if pending.isEmpty() or threshold > scale:
+        others = known.select("rid", "y", *[F.col(c).alias(f"{c}_ref") for c in coords], cubes(2 * reach).alias("cube"))
+        dist = F.sqrt(sum((F.col(c) - F.col(f"{c}_ref")) ** 2 for c in coords))
+        met = pending.select(*coords, cubes(2 * reach).alias("cube")).join(others.hint("merge"), "cube")
+        near = met.select(*coords, "rid", "y", dist.alias("dist")).filter(F.col("dist") <= reach).dropDuplicates([*coords, "rid"])
+        w = Window.partitionBy(*coords)
+        ranked = near.withColumns({"rank": F.row_number().over(w.orderBy("dist", "rid")), "met": F.count(F.lit(1)).over(w)})
+        found.append(ranked.filter((F.col("rank") <= k) & (F.col("met") >= k)).drop("met").checkpoint(eager=True))
+        pending = pending.join(found[-1].filter(F.col("rank") == 1), coords, "left_anti").checkpoint(eager=True)
+        reach *= 2
+        if pending.isEmpty() or reach > scale:
             break
-    found = [part.select("qid", "rid", "dist", "y", F.col("rank").cast("int").alias("rank")) for part in found]
+    out = asked.join(reduce(DataFrame.unionByName, found), coords).select("qid", "rid", "dist", "y", "rank")
     if not pending.isEmpty():
-        found.append(knn_candidates(pending.select("qid", *coords), refs, coords, k))
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
+        out = out.unionByName(knn_candidates(asked.join(pending, coords, "left_semi"), known, coords, k))
     return out
 
 

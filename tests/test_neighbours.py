@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from ledgerlens.operators import neighbours as N
+from ledgerlens.operators.models import knn_approx_candidates
 
 COORDS = ["a", "b", "c"]
 
@@ -42,3 +43,11 @@ def test_incomplete_points_and_empty_tables(spark):
     assert [(r.qid, r.rid) for r in N.knn_candidates(asked, refs, ["a"], 5).collect()] == [(1, 1), (1, 1)]
     assert N.knn_candidates(asked, refs.where("rid > 9"), ["a"], 5).count() == 0
     assert N.knn_candidates(asked.where("qid > 9"), refs, ["a"], 5).count() == 0
+
+
+def test_approximate_search_stands_many_rows_at_one_point(spark):
+    # made-up rows; their pairs would number 900 million
+    refs = spark.range(30_000).selectExpr("id as rid", "double(id) as y", "1.0D as a", "if(id < 20, id, 2.0D) as b")
+    queries = spark.range(30_000).selectExpr("id as qid", "1.0D as a", "2.0D as b")
+    found = knn_approx_candidates(queries, refs, ["a", "b"], k=3).groupBy("rid", "rank", "dist").count()
+    assert sorted(map(tuple, found.collect())) == [(2, 1, 0.0, 30_000), (20, 2, 0.0, 30_000), (21, 3, 0.0, 30_000)]
