@@ -99,3 +99,20 @@ def test_risk_scores_do_not_see_their_patient(spark, sf001, tmp_path):
     after = {r.id: r.p_deceased for r in S.survival_risk_scores(spark, str(tmp_path)).collect()}
     assert after[changed] == pytest.approx(before[changed].p_deceased, abs=1e-6)
     assert any(abs(after[i] - before[i].p_deceased) > 1e-6 for i in after)
+
+
+def test_drug_lists_are_predicted_once(spark, sf001, monkeypatch):
+    predicted = spark.sparkContext.accumulator(0)
+
+    def lists(patients, *_):
+        @F.udf("array<string>")
+        def one(patient):
+            predicted.add(1)
+            return ["A" if hash(patient) % 2 else "B"]
+
+        return patients.select("id", one("id").alias("drugs"))
+
+    monkeypatch.setattr(S, "impute_multilabel", lists)
+    patients = patients_table(spark, sf001)
+    S.patient_design(patients, patients.select("id"))
+    assert predicted.value == patients.count()
