@@ -13,13 +13,15 @@ shuffled.  Each block counts its own words, pairs and triples; counts of the sam
 in one bucket, which sums them over all blocks and sends the totals back.  A
 block thus gets just the part of the automaton that its texts can reach.  A
 pair or triple counts once a block before anything is shuffled, so frequent words do not
-pile up.
+pile up.  Words and pairs are summed first and triples after them; what the first
+sums shuffled is off the disks by then.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import stored
 from ledgerlens.llm.words import Numbering, split_words, type_of
+from ledgerlens.session import shuffles_freed
 
 END = b"\n"  # no word has white space, so this is free to close every text
 WORD, PAIR, TRIPLE = 1, 2, 3
@@ -46,8 +49,6 @@ class Block:
     pairs: np.ndarray  # sorted hashes of the distinct pairs
     pair_of: np.ndarray  # for each token, its pair with the token before
     inner: np.ndarray  # whether a token has another before it in its text
-    triples: np.ndarray  # sorted hashes of the distinct triples
-    triple_of: np.ndarray  # for each inner token, its triple with the pair before
 
     @classmethod
     def of(cls, tokens: np.ndarray, hashes: np.ndarray) -> Block:
@@ -58,11 +59,25 @@ class Block:
         codes, pair_of = np.unique(before * len(hashes) + tokens, return_inverse=True)
         first, second = np.divmod(codes, len(hashes))
         pairs, pair_of = in_order(mixed(hashes[first] * np.uint64(3) + mixed(hashes[second])), pair_of)
-        inner = before != end
-        codes, triple_of = np.unique(np.roll(pair_of, 1)[inner] * len(hashes) + tokens[inner], return_inverse=True)
-        first, second = np.divmod(codes, len(hashes))
-        triples, triple_of = in_order(mixed(pairs[first] * np.uint64(3) + mixed(hashes[second])), triple_of)
-        return cls(tokens, np.flatnonzero(tokens == end), hashes, pairs, pair_of, inner, triples, triple_of)
+        return cls(tokens, np.flatnonzero(tokens == end), hashes, pairs, pair_of, before != end)
+
+    @cached_property
+    def triples(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted hashes of the distinct triples, and for each inner token its triple with the pair before."""
+        before, tokens = np.roll(self.pair_of, 1)[self.inner], self.tokens[self.inner]
+        codes, triple_of = np.unique(before * len(self.words) + tokens, return_inverse=True)
+        first, second = np.divmod(codes, len(self.words))
+        return in_order(mixed(self.pairs[first] * np.uint64(3) + mixed(self.words[second])), triple_of)
+
+    def grams(self, order: int, taught: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted hashes of the distinct words, pairs or triples, and how often ``taught`` tokens end each."""
+        if order == TRIPLE:
+            keys, places = self.triples
+            seen = places[taught[self.inner]]
+        else:
+            keys, places = (self.words, self.tokens) if order == WORD else (self.pairs, self.pair_of)
+            seen = places[taught]
+        return keys, np.bincount(seen, minlength=len(keys))
 
 
 def in_order(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,7 +181,7 @@ class BackoffAutomaton:
         state[0] = block.tokens[-1]  # the end token, as before every text
         by_word = self.smoothed(self.pair_counts[block.pair_of], self.word_counts[state], self.root()[block.tokens])
         left = self.pair_counts[np.roll(block.pair_of, 1)[block.inner]]
-        by_word[block.inner] = self.smoothed(self.triple_counts[block.triple_of], left, by_word[block.inner])
+        by_word[block.inner] = self.smoothed(self.triple_counts[block.triples[1]], left, by_word[block.inner])
         return np.log10(by_word)
 
 
@@ -200,27 +215,24 @@ def score_texts(
     size = blocks.agg(F.sum("size")).first()[0] or 0
     buckets = parts = 1 + size // (2 * block_bytes)  # tasks stay small, however few partitions the session asks for
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch], orders: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
             block = Block.of(*(unpacked(row[name][0].as_py()) for name in ("tokens", "hashes")))
             taught = row["training"][0].values.to_numpy(zero_copy_only=False)
             taught = np.repeat(taught, np.diff(block.ends, prepend=-1))
             made = []
-            for order, keys, seen in (
-                (WORD, block.words, block.tokens[taught]),
-                (PAIR, block.pairs, block.pair_of[taught]),
-                (TRIPLE, block.triples, block.triple_of[taught[block.inner]]),
-            ):
-                counts = np.bincount(seen, minlength=len(keys))
+            for order in orders:
+                keys, counts = block.grams(order, taught)
                 edges = bucket_edges(keys, buckets)
                 for bucket, (a, b) in enumerate(zip(edges, edges[1:])):
                     if b > a:
                         gaps = np.diff(keys[a:b], prepend=np.uint64(0))
                         made.append((order, bucket, row["block"][0].as_py(), packed(gaps), packed(counts[a:b])))
             kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*made), kinds)], names=["gram", "bucket", "block", "keys", "counts"]
-            )
+            if made:  # texts without words have no triples
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*made), kinds)], names=["gram", "bucket", "block", "keys", "counts"]
+                )
 
     def total(table: pa.Table) -> pa.Table:
         """Sum equal keys over all blocks; each block gets the sums in the order of its keys."""
@@ -243,13 +255,20 @@ def score_texts(
             names=["gram", "bucket", "block", "sums", "tokens", "distinct"],
         )
 
-    sums = stored(
-        blocks.mapInArrow(count, "gram int, bucket long, block long, keys binary, counts binary")
-        .repartition(parts, "gram", "bucket")
-        .groupBy("gram", "bucket")
-        .applyInArrow(total, "gram int, bucket long, block long, sums binary, tokens long, distinct long")
-    )
-    seen = sums.where(F.col("gram") == WORD).agg(F.sum("tokens"), F.sum("distinct")).first()
+    def summed(*orders: int) -> DataFrame:
+        with shuffles_freed(docs.sparkSession):
+            return stored(
+                blocks.mapInArrow(
+                    lambda batches: count(batches, orders), "gram int, bucket long, block long, keys binary, counts binary"
+                )
+                .repartition(parts, "gram", "bucket")
+                .groupBy("gram", "bucket")
+                .applyInArrow(total, "gram int, bucket long, block long, sums binary, tokens long, distinct long")
+            )
+
+    short = summed(WORD, PAIR)
+    sums = short.union(summed(TRIPLE))
+    seen = short.where(F.col("gram") == WORD).agg(F.sum("tokens"), F.sum("distinct")).first()
     train_tokens, distinct = seen[0] or 0, seen[1] or 0
 
     def score(row: pa.Table, sums: pa.Table) -> pa.Table:

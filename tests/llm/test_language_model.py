@@ -59,3 +59,12 @@ def test_no_training_rows_and_no_rows(spark):
     row = score_texts(documents(spark, ["a b"]), F.lit(None).cast("boolean")).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
     assert score_texts(documents(spark, []), F.lit(True)).count() == 0
+
+
+def test_shuffles_of_summed_counts_do_not_pile_up(spark):
+    """Only what the scores themselves shuffle may still lie on disk once the counts are summed."""
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    before = tracker.shuffleStatuses().size()
+    scored = score_texts(documents(spark, [prose(i, 50) for i in range(20)]), F.lit(True))
+    assert tracker.shuffleStatuses().size() <= before + 1  # the sum of training tokens, a single row
+    assert scored.count() == 20
