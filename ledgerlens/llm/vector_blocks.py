@@ -53,6 +53,9 @@ def compare_in_blocks(
             other: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))),
         }).groupBy("query_block", "row_block")
 
+    # Queries are often rows of the same table.  Without columns of their own, Spark takes those of
+    # the other side for unused where only part of the result is read, and leaves them out.
+    rows = rows.select(*[F.col(c).alias(c) for c in rows.columns])
     left = dealt(queries, "query_block", n_queries, "row_block", n_rows)
     return left.cogroup(dealt(rows, "row_block", n_rows, "query_block", n_queries)).applyInArrow(compare, schema)
 

@@ -54,6 +54,15 @@ def test_search_equals_comparing_all(spark, blocks):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_part_of_the_result_can_be_read(spark):
+    rows = integer_vectors(table(spark, rows_with_odd_ones(3)), "vec_id", "embedding", 256, "label")
+    asked = rows.where("id % 20 = 0")
+    for found, column in ((nearest_by_product(asked, rows), "rank"), (hard_negatives(asked, rows), "rank")):
+        whole_rows = found.collect()
+        assert found.count() == len(whole_rows) > 0
+        assert sorted(r[0] for r in found.select(column).collect()) == sorted(r[column] for r in whole_rows)
+
+
 def test_negatives_equal_comparing_all(spark, blocks):
     data = rows_with_odd_ones(2)
     rows = integer_vectors(table(spark, data), "vec_id", "embedding", 256, "label")
