@@ -104,6 +104,28 @@ def test_streamed_amount_rule_equals_its_batch_form(spark, tmp_path):
     assert sorted(spark.read.parquet(out).collect()) == want
 
 
+def test_streamed_distance_rule_copes_with_a_busy_customer(spark, tmp_path):
+    """Made-up payments: one customer pays every five seconds, now and then from another city."""
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    place = F.struct(F.when(F.col("id") % 1000 == 0, 39.9).otherwise(41.0).alias("lat"), F.lit(29.0).alias("lng"))
+    at = F.timestamp_seconds(F.lit(int(start.timestamp())) + F.col("id") * 5)
+    spark.range(20_000).select(
+        F.format_string("t%05d", "id").alias("transaction_id"), F.lit("c").alias("customer_id"), at.alias("timestamp"), place.alias("location")
+    ).write.parquet(str(tmp_path / "landing"))
+    payments = spark.read.parquet(str(tmp_path / "landing"))
+    stream = spark.readStream.schema(payments.schema).parquet(str(tmp_path / "landing")).withWatermark("timestamp", "15 minutes")
+    writer = FR.fraud_geo_stream(stream).writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "c"))
+    query = writer.trigger(availableNow=True).start(str(tmp_path / "alerts"))
+    try:
+        # pairing all of the customer's payments takes several minutes
+        assert query.awaitTermination(60)
+    finally:
+        query.stop()
+    want = sorted(FR.fraud_geo(payments).collect())
+    assert len(want) > 2000
+    assert sorted(spark.read.parquet(str(tmp_path / "alerts")).collect()) == want
+
+
 def test_alert_feed_summary_counts_every_alert(spark, sf001):
     rows = J.alert_feed_summary(spark, sf001).collect()
     assert sum(r.alerts for r in rows) == M.fraud_alerts(spark, sf001).count()
