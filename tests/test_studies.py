@@ -3,8 +3,10 @@
 import math
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import imputation
 from ledgerlens.operators.features import label_list
 from ledgerlens.plans import studies as S
 from ledgerlens.plans.patients import patients_table
@@ -116,3 +118,22 @@ def test_drug_lists_are_predicted_once(spark, sf001, monkeypatch):
     patients = patients_table(spark, sf001)
     S.patient_design(patients, patients.select("id"))
     assert predicted.value == patients.count()
+
+
+def test_drug_forests_read_no_more_partitions_than_rows_need(spark, sf001, monkeypatch):
+    read = []
+
+    class Forest(RandomForestClassifier):
+        def _fit(self, dataset):
+            read.append(dataset.rdd.getNumPartitions())
+            return super()._fit(dataset)
+
+    monkeypatch.setattr(imputation, "RandomForestClassifier", Forest)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        lists = S.impute_drug_lists(spark, sf001)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert read and max(read) < 50
+    assert lists.count() == patients_table(spark, sf001).count()
